@@ -79,20 +79,18 @@ REPORT_FEATURES = ("attendance_percentage", "fee_paid_ratio", "total_failed_atte
                    "marks_below_40", "failure_rate", "low_attendance", "very_low_attendance")
 
 
-def assemble_risk_report(features: DataFrame, probabilities: DataFrame,
-                         names: DataFrame) -> DataFrame:
-    """The model risk report: tiers, rounded features and advice per feature row.
+def assemble_model_report(scored: DataFrame, names: DataFrame) -> DataFrame:
+    """The model risk report from feature rows carrying ``dropout_probability``.
 
-    ``probabilities`` holds ``roll_no`` and ``dropout_probability`` (one row
-    per student); ``names`` maps ``roll_no`` to ``name``.
+    Tier and tier number follow the model cut-offs, the ten report features
+    are rounded half-even to three places, and the advice reads the rounded
+    values.  ``names`` maps ``roll_no`` to ``name``.
     """
     p = F.col("dropout_probability")
-    rounded = {c: (F.bround(F.col(c), 3).cast(features.schema[c].dataType)
-                   if c in features.columns else F.lit(None))
+    rounded = {c: (F.bround(F.col(c), 3).cast(scored.schema[c].dataType)
+                   if c in scored.columns else F.lit(None))
                for c in REPORT_FEATURES}
-    joined = (features.join(probabilities, "roll_no")
-              .join(names, "roll_no", "left"))
-    out = joined.select(
+    out = scored.join(names, "roll_no", "left").select(
         "roll_no", "name", "dropout_probability",
         percent_2dp(p).alias("dropout_probability_percentage"),
         model_risk_level(p).alias("risk_level"), model_risk_score(p).alias("risk_score"),
@@ -102,6 +100,16 @@ def assemble_risk_report(features: DataFrame, probabilities: DataFrame,
         F.col("total_failed_attempts"), F.col("payment_delay_days")))
 
 
+def assemble_risk_report(features: DataFrame, probabilities: DataFrame,
+                         names: DataFrame) -> DataFrame:
+    """The model risk report for feature rows of students with a given probability.
+
+    ``probabilities`` holds ``roll_no`` and ``dropout_probability``, one row
+    per student.
+    """
+    return assemble_model_report(features.join(probabilities, "roll_no"), names)
+
+
 def rank_by_risk(latest: DataFrame) -> DataFrame:
     """1 for the highest probability, ties by ascending roll number, no gaps."""
     return with_position(
