@@ -73,5 +73,10 @@ def rule_advice(tier: Column | str) -> Column:
 
 
 def percent_2dp(c: Column | str) -> Column:
-    """100 times a fraction, rounded half-even to 2 places."""
-    return F.bround(as_col(c) * 100.0, 2)
+    """100 times a fraction, rounded half-even to 2 places.
+
+    The product is first rounded to 9 places, so that floating-point noise
+    from summation order (which varies with partitioning) cannot move a value
+    that is exactly halfway, such as 18.925, to the other side.
+    """
+    return F.bround(F.bround(as_col(c) * 100.0, 9), 2)

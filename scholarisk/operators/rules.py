@@ -155,8 +155,14 @@ def rule_risk(master: DataFrame, cfg: RuleConfig = RuleConfig()) -> DataFrame:
 
 
 def rank_by_rule_risk(scored: DataFrame) -> DataFrame:
-    """Add ``risk_rank``: 1 for the highest risk score, ties by ascending roll number."""
-    return (with_position(scored, [F.desc("risk_score"), F.asc("roll_no")], "risk_rank")
+    """Add ``risk_rank``: 1 for the highest risk score, ties by ascending roll number.
+
+    Scores are compared at 12 decimal places, so students whose scores are
+    equal but for floating-point noise count as tied.
+    """
+    keyed = scored.withColumn("_rank_key", F.bround("risk_score", 12))
+    return (with_position(keyed, [F.desc("_rank_key"), F.asc("roll_no")], "risk_rank")
+            .drop("_rank_key")
             .withColumn("risk_rank", F.col("risk_rank").cast("int")))
 
 
