@@ -88,4 +88,5 @@ JOBS = {
     "fee_bills_upsert": maintenance.fee_bills_upsert_job,
     "roster_upsert": maintenance.roster_upsert_job,
     "attendance_stream_ratio": streams.attendance_stream_ratio_job,
+    "alert_stream_outbox": streams.alert_stream_outbox_job,
 }
