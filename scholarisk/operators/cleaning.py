@@ -75,18 +75,34 @@ def parse_attendance(attendance_marks: DataFrame) -> DataFrame:
         presence_flag("status").alias("present"))
 
 
+def latest_mark_key(recorded_at: F.Column, present: F.Column) -> F.Column:
+    """One long that orders marks by ``recorded_at``, then present over absent.
+
+    Twice the microseconds plus the 0/1 flag: ``max`` of it picks the latest
+    mark with a plain (hash-aggregated, code-generated) long maximum.
+    """
+    return F.unix_micros(recorded_at) * 2 + present.cast("long")
+
+
+def unpack_latest_mark(key: F.Column) -> tuple[F.Column, F.Column]:
+    """(present, recorded_at) from a :func:`latest_mark_key` value."""
+    return (key.bitwiseAND(F.lit(1)).cast("int"),
+            F.timestamp_micros(F.shiftright(key, 1)))
+
+
 def attendance_cells(parsed: DataFrame) -> DataFrame:
     """One cell per (roll_no, day) from parsed marks whose day label is a date.
 
     The mark with the greatest ``recorded_at`` decides, present winning a
     tie; ``mark_rows`` counts every input row of the cell.
     """
-    return (parsed.filter(F.col("day").isNotNull())
-            .groupBy("roll_no", "day")
-            .agg(F.max(F.struct("recorded_at", "present")).alias("_latest"),
-                 F.count(F.lit(1)).alias("mark_rows"))
-            .select("roll_no", "day", F.col("_latest.present").alias("present"), "mark_rows",
-                    F.col("_latest.recorded_at").alias("recorded_at")))
+    cells = (parsed.filter(F.col("day").isNotNull())
+             .groupBy("roll_no", "day")
+             .agg(F.max(latest_mark_key(F.col("recorded_at"), F.col("present"))).alias("_key"),
+                  F.count(F.lit(1)).alias("mark_rows")))
+    present, recorded_at = unpack_latest_mark(F.col("_key"))
+    return cells.select("roll_no", "day", present.alias("present"), "mark_rows",
+                        recorded_at.alias("recorded_at"))
 
 
 def clean_attendance(attendance_marks: DataFrame) -> DataFrame:
@@ -127,7 +143,7 @@ def clean_fee_bills(fee_bills: DataFrame) -> DataFrame:
     """Latest export of each bill, missing amounts as 0 and dates parsed."""
     latest = _latest_per_key(
         fee_bills, "bill_no", ["exported_at"],
-        ["roll_no", "name", "total_fee", "paid_fee", "last_date", "payment_date", "remarks"])
+        ["roll_no", "name", "total_fee", "paid_fee", "last_date", "payment_date"])
     return latest.select(
         "bill_no", "roll_no", "name",
         F.coalesce(F.col("total_fee"), F.lit(0)).cast("long").alias("total_fee"),
