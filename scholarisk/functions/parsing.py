@@ -33,9 +33,14 @@ def as_col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# Characters removed from both ends of sheet text: space, tab, line breaks,
+# vertical tab and form feed.
+WHITESPACE = " \t\n\r\x0b\x0c"
+
+
 def strip_ws(c: Column | str) -> Column:
-    """Remove white space at both ends."""
-    return F.regexp_replace(as_col(c), r"^\s+|\s+$", "")
+    """Remove white space at both ends (built-in trim, no regular expression)."""
+    return F.trim(as_col(c), F.lit(WHITESPACE))
 
 
 def blank_to_null(c: Column | str) -> Column:
@@ -44,10 +49,32 @@ def blank_to_null(c: Column | str) -> Column:
     return F.when(t == "", None).otherwise(t)
 
 
+def _fits_layout(t: Column, fmt: str) -> Column:
+    """A cheap test that ``t`` can have layout ``fmt``, checked before parsing.
+
+    A fixed-width layout needs the same length and separators at the same
+    places; a layout with one-letter fields needs its separator and none of
+    the other.  A failed parse is far costlier than these checks.
+    """
+    separators = {ch for ch in fmt if not ch.isalpha()}
+    fixed = all(fmt.count(ch * 2) * 2 == fmt.count(ch) for ch in "dM")
+    if fixed:
+        cond = F.length(t) == len(fmt)
+        for i, ch in enumerate(fmt):
+            if not ch.isalpha():
+                cond = cond & (F.substring(t, i + 1, 1) == ch)
+        return cond
+    cond = F.lit(True)
+    for sep in "-/.":
+        cond = cond & (t.contains(sep) if sep in separators else ~t.contains(sep))
+    return cond
+
+
 def parse_date(c: Column | str, formats: Iterable[str]) -> Column:
     """The first layout in ``formats`` that reads the trimmed text as a real date."""
     t = strip_ws(c)
-    return F.coalesce(*[F.try_to_date(t, fmt) for fmt in formats])
+    return F.coalesce(*[F.when(_fits_layout(t, fmt), F.try_to_date(t, fmt))
+                        for fmt in formats])
 
 
 def canonical_subject(c: Column | str) -> Column:
