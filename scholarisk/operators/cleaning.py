@@ -58,6 +58,19 @@ def exam_sheet_rows(exam_marks: DataFrame) -> DataFrame:
             .dropDuplicates())
 
 
+def count_exam_subjects(exam_marks: DataFrame) -> int:
+    """Distinct canonical subjects among raw exam rows (removing repeats changes nothing)."""
+    return int(exam_marks.select(canonical_subject("subject").alias("subject"))
+               .agg(F.countDistinct("subject")).first()[0])
+
+
+def count_score_subjects(assessment_scores: DataFrame) -> int:
+    """Distinct canonical subjects among raw score rows with a usable score."""
+    usable = assessment_scores.filter(decimal_or_null("score").isNotNull())
+    return int(usable.select(canonical_subject("subject").alias("subject"))
+               .agg(F.countDistinct("subject")).first()[0])
+
+
 def clean_exam_marks(exam_marks: DataFrame) -> DataFrame:
     """Long marks: three rows (MST1, MST2, MST3) per sheet row, null marks kept."""
     sheets = exam_sheet_rows(exam_marks)

@@ -19,6 +19,11 @@ def attendance_cells(spark: SparkSession, base_dir: str) -> DataFrame:
     return cleaning.clean_attendance(read_table(spark, base_dir, "attendance_marks"))
 
 
+def exam_subject_count(spark: SparkSession, base_dir: str) -> int:
+    """Number of distinct subjects in the exam sheets."""
+    return cleaning.count_exam_subjects(read_table(spark, base_dir, "exam_marks"))
+
+
 def exam_marks_long(spark: SparkSession, base_dir: str) -> DataFrame:
     return cleaning.clean_exam_marks(read_table(spark, base_dir, "exam_marks"))
 
@@ -35,9 +40,10 @@ def student_master(spark: SparkSession, base_dir: str,
                    as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """The rule path's master table for the roster in ``base_dir``."""
     students = roster(spark, base_dir)
-    subj = rules.subject_scores(assessment_scores(spark, base_dir))
+    raw_scores = read_table(spark, base_dir, "assessment_scores")
+    subj = rules.subject_scores(cleaning.clean_assessment_scores(raw_scores))
     return rules.student_master(
         students,
         rules.attendance_ratio(attendance_cells(spark, base_dir)),
-        rules.assessment_summary(students, subj),
+        rules.assessment_summary(students, subj, cleaning.count_score_subjects(raw_scores)),
         rules.fee_ledger(fee_bills(spark, base_dir), as_of))

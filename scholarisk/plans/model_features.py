@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from scholarisk.config import DEFAULT_AS_OF
-from scholarisk.operators import cleaning, features, rules
+from scholarisk.operators import cleaning, features
 from scholarisk.plans import inputs
 from scholarisk.sources.tables import read_table
 
@@ -26,7 +26,7 @@ def failure_profile_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per student failed exams, failing subjects and failure rate."""
     marks = inputs.exam_marks_long(spark, base_dir)
     return features.failure_profile(features.failed_attempts_by_subject(marks),
-                                    rules.count_subjects(marks))
+                                    inputs.exam_subject_count(spark, base_dir))
 
 
 def best_of_two_features_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -73,7 +73,7 @@ def model_feature_table_job(spark: SparkSession, base_dir: str,
     return features.model_feature_table(
         features.mark_statistics(marks),
         features.failure_profile(features.failed_attempts_by_subject(marks),
-                                 rules.count_subjects(marks)),
+                                 inputs.exam_subject_count(spark, base_dir)),
         features.fee_features(inputs.fee_bills(spark, base_dir)),
         features.attendance_features(inputs.attendance_cells(spark, base_dir)),
         features.demographic_features(inputs.roster(spark, base_dir), as_of))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scholarisk.config import DEFAULT_AS_OF, RuleConfig
-from scholarisk.operators import rules
+from scholarisk.operators import cleaning, rules
 from scholarisk.plans import inputs
 from scholarisk.sources.tables import read_table
 from scholarisk.sources.validation import require_valid_uploads, validate_uploads
@@ -35,9 +35,11 @@ def subject_scores_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def assessment_summary_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per roster student, mean of positive subject means, attempts and weak subjects."""
+    raw = read_table(spark, base_dir, "assessment_scores")
     return rules.assessment_summary(
         inputs.roster(spark, base_dir),
-        rules.subject_scores(inputs.assessment_scores(spark, base_dir)))
+        rules.subject_scores(cleaning.clean_assessment_scores(raw)),
+        cleaning.count_score_subjects(raw))
 
 
 def fee_ledger_job(spark: SparkSession, base_dir: str,
