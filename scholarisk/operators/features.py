@@ -40,6 +40,47 @@ def mark_statistics(marks: DataFrame) -> DataFrame:
             .withColumn("consistency_score", 1.0 / (1.0 + F.col("std_all_marks"))))
 
 
+MARK_SUMMARY_COLUMNS = (
+    "avg_all_marks", "min_all_marks", "max_all_marks", "std_all_marks", "marks_below_40",
+    "marks_below_60", "consistency_score", "total_failed_attempts", "subjects_with_failures",
+    "max_failed_in_subject", "failure_rate")
+
+
+def student_mark_summary(marks: DataFrame, n_subjects: int,
+                         pass_mark: float = PASS_MARK) -> DataFrame:
+    """Mark statistics and failure profile per student from one pass over the marks.
+
+    Marks are first reduced per (student, subject) to counts, sums, sums of
+    squares and extremes, then per student; the sample deviation comes from
+    those sums.  Both feature groups thus share one scan and two shuffles
+    instead of two scans and a join.
+    """
+    m = F.col("mark")
+    per_subject = (marks.groupBy("roll_no", "subject")
+                   .agg(F.count(m).alias("n"), F.sum(m).alias("s"), F.sum(m * m).alias("ss"),
+                        F.min(m).alias("lo"), F.max(m).alias("hi"),
+                        F.count_if(m < pass_mark).alias("failed"),
+                        F.count_if(m < 60).alias("below_60")))
+    per_student = (per_subject.groupBy("roll_no")
+                   .agg(F.sum("n").alias("n"), F.sum("s").alias("s"), F.sum("ss").alias("ss"),
+                        F.min("lo").alias("min_all_marks"), F.max("hi").alias("max_all_marks"),
+                        F.sum("failed").cast("long").alias("total_failed_attempts"),
+                        F.sum("below_60").cast("long").alias("marks_below_60"),
+                        F.count_if(F.col("failed") > 0).cast("int").alias("subjects_with_failures"),
+                        F.max("failed").alias("max_failed_in_subject")))
+    n, total, squares = F.col("n"), F.col("s"), F.col("ss")
+    variance = F.greatest(F.lit(0.0), (squares - total * total / n) / (n - 1))
+    std = F.when(n >= 2, F.sqrt(variance))
+    return per_student.select(
+        "roll_no",
+        F.when(n > 0, total / n).alias("avg_all_marks"),
+        "min_all_marks", "max_all_marks", std.alias("std_all_marks"),
+        F.col("total_failed_attempts").alias("marks_below_40"), "marks_below_60",
+        (1.0 / (1.0 + std)).alias("consistency_score"),
+        "total_failed_attempts", "subjects_with_failures", "max_failed_in_subject",
+        (F.col("total_failed_attempts") / F.lit(3.0 * n_subjects)).alias("failure_rate"))
+
+
 def failure_profile(by_subject: DataFrame, n_subjects: int) -> DataFrame:
     """Per student: failed exams, subjects with a failure, worst subject, failure rate.
 
@@ -145,15 +186,14 @@ CATEGORICAL_FEATURES = ("gender", "email_domain", "parent_email_domain")
 NUMERIC_FEATURES = tuple(c for c in FEATURE_COLUMNS if c not in CATEGORICAL_FEATURES)
 
 
-def model_feature_table(stats: DataFrame, failures: DataFrame, fees: DataFrame,
-                        attendance: DataFrame, demographics: DataFrame) -> DataFrame:
+def model_feature_table(marks_summary: DataFrame, fees: DataFrame, attendance: DataFrame,
+                        demographics: DataFrame) -> DataFrame:
     """The 28 model features per student with marks; one row per fee bill.
 
-    Students with marks drive the table; missing fee, attendance or roster
-    rows leave null columns.
+    ``marks_summary`` is :func:`student_mark_summary`.  Students with marks
+    drive the table; missing fee, attendance or roster rows leave null columns.
     """
-    return (stats.join(failures, "roll_no", "left")
-            .join(fees.drop("bill_no"), "roll_no", "left")
+    return (marks_summary.join(fees.drop("bill_no"), "roll_no", "left")
             .join(attendance, "roll_no", "left")
             .join(demographics, "roll_no", "left")
             .select("roll_no", *FEATURE_COLUMNS))

@@ -69,11 +69,9 @@ def failures_by_subject_job(spark: SparkSession, base_dir: str) -> DataFrame:
 def model_feature_table_job(spark: SparkSession, base_dir: str,
                             as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """The model path's 28 features for every student with marks."""
-    marks = inputs.exam_marks_long(spark, base_dir)
     return features.model_feature_table(
-        features.mark_statistics(marks),
-        features.failure_profile(features.failed_attempts_by_subject(marks),
-                                 inputs.exam_subject_count(spark, base_dir)),
+        features.student_mark_summary(inputs.exam_marks_long(spark, base_dir),
+                                      inputs.exam_subject_count(spark, base_dir)),
         features.fee_features(inputs.fee_bills(spark, base_dir)),
         features.attendance_features(inputs.attendance_cells(spark, base_dir)),
         features.demographic_features(inputs.roster(spark, base_dir), as_of))
