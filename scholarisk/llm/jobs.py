@@ -5,9 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scholarisk.llm.decontaminate import find_items
 from scholarisk.llm.labels import id_remainder
+from scholarisk.llm.mixing import mix_sources
+from scholarisk.llm.pii import find_personal_data
 from scholarisk.llm.quality import quality_scores
 from scholarisk.llm.simhash import simhash_groups
+from scholarisk.llm.toxicity import toxicity_scores
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -26,6 +30,30 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     return _with_decision(scores, held_out, 0.7)
 
 
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Benchmark items that documents contain, with the share of each item that was found."""
+    return find_items(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Chance that each document is toxic; a fifth of the ids never trains the model."""
+    held_out = id_remainder(5) == 0
+    scores = toxicity_scores(_table(spark, folder, "documents"), _table(spark, folder, "labels"), ~held_out)
+    return _with_decision(scores, held_out, 0.5)
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Spans of personal data in each document, with a digest of those found as written."""
+    found = find_personal_data(_table(spark, folder, "documents"))
+    return found.withColumn("base_sha256", F.sha2("base_spans", 256)).select(
+        "doc_id", "n_email", "n_ip", "n_card", "n_phone", "base_sha256", "spans")
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words the training mix takes from each document, under its source's target."""
+    return mix_sources(_table(spark, folder, "documents"))
+
+
 def document_simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
     """SimHash fingerprint and near-duplicate group of each document."""
     return simhash_groups(_table(spark, folder, "documents"))

@@ -166,35 +166,65 @@ class Network:
         return self
 
 
-def quality_scores(docs: DataFrame, labels: DataFrame, learn: Column, label: str = "quality",
-                   max_labelled: int = MAX_LABELLED) -> DataFrame:
-    """``doc_id, score`` for every row of ``docs(doc_id, text, ...)``; score is the chance of label 1.
+@dataclass
+class QualityModel:
+    """Word vectors and the network that scores documents with them; ``network`` is None without training rows."""
 
-    Word vectors come from all texts, the network from about ``max_labelled``
-    rows of ``labels(doc_id, <label>)`` for which ``learn`` holds.  Null and empty
-    texts get the score of a text without words.  Without labelled rows every
-    score is 0.5.  Repeated rows each get their score; other columns are ignored.
-    """
-    fixed = fixed_vectors()
-    context = context_vectors(docs)
+    context: np.ndarray
+    fixed: np.ndarray
+    network: Network | None = None
+
+    def score(self, column: pa.Array) -> np.ndarray:
+        if self.network is None:
+            return np.full(len(column), 0.5)
+        return self.network.probability(pool(column, self.context, self.fixed))
+
+
+def fit_quality(docs: DataFrame, labels: DataFrame, learn: Column, label: str = "quality",
+                max_labelled: int = MAX_LABELLED) -> QualityModel:
+    """Word vectors from all texts, and a network from about ``max_labelled`` labelled rows where ``learn`` holds."""
+    model = QualityModel(context_vectors(docs), fixed_vectors())
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch):
-                inputs = pool(part.column("text"), context, fixed)
+                inputs = pool(part.column("text"), model.context, model.fixed)
                 yield pa.RecordBatch.from_arrays([pa.array([r.tobytes() for r in inputs], pa.binary()), part.column("target")], ["x", "y"])
 
     rows = labelled_sample(docs, labels, label, learn, max_labelled).mapInArrow(features, "x binary, y double").toPandas()
-    network = None
     if len(rows):
         rows = rows.sort_values(["x", "y"])  # the fit does not depend on the order of arrival
-        network = Network().fit(np.stack([np.frombuffer(x, np.float32) for x in rows["x"]]), rows["y"].to_numpy())
+        model.network = Network().fit(np.stack([np.frombuffer(x, np.float32) for x in rows["x"]]), rows["y"].to_numpy())
+    return model
+
+
+def quality_scores(docs: DataFrame, labels: DataFrame, learn: Column, label: str = "quality",
+                   max_labelled: int = MAX_LABELLED) -> DataFrame:
+    """``doc_id, score`` for every row of ``docs(doc_id, text, ...)``; score is the chance of label 1.
+
+    The model learns from rows of ``labels(doc_id, <label>)`` for which ``learn``
+    holds.  Null and empty texts get the score of a text without words.  Without
+    labelled rows every score is 0.5.  Repeated rows each get their score; other
+    columns are ignored.
+    """
+    model = fit_quality(docs, labels, learn, label, max_labelled)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch):
-                found = (network.probability(pool(part.column("text"), context, fixed)) if network
-                         else np.full(part.num_rows, 0.5))
-                yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(found, pa.float64())], ["doc_id", "score"])
+                found = pa.array(model.score(part.column("text")), pa.float64())
+                yield pa.RecordBatch.from_arrays([part.column("doc_id"), found], ["doc_id", "score"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(score, "doc_id long, score double")
+
+
+def keep_good_documents(docs: DataFrame, labels: DataFrame, learn: Column, threshold: float = 0.5) -> DataFrame:
+    """The rows of ``docs``, with all their columns, whose quality score reaches ``threshold``."""
+    model = fit_quality(docs, labels, learn)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch):
+                yield part.filter(pa.array(model.score(part.column("text")) >= threshold))
+
+    return docs.mapInArrow(keep, docs.schema)

@@ -18,6 +18,8 @@ SLICE_BYTES = 4 << 20
 
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
+_MARK = np.ones(256, dtype=bool)  # everything but letters and digits; bytes beyond ASCII count as letters
+_MARK[0x80:] = _MARK[0x30:0x3A] = _MARK[0x41:0x5B] = _MARK[0x61:0x7B] = False
 _BASE = 0x9E3779B97F4A7C13  # odd, so powers have inverses modulo 2**64
 _BYTE_VALUES = np.random.default_rng(20240607).integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -89,10 +91,11 @@ class Words:
         return mix((total[self.end] - total[self.start]) * inverse[self.start])
 
 
-def find_words(column: pa.Array) -> Words:
+def find_words(column: pa.Array, letters_only: bool = False) -> Words:
+    """The words of each text; with ``letters_only``, its runs of letters and digits instead."""
     data, bounds = text_bytes(column)
     n = len(data)
-    inside = ~_SPACE[data]
+    inside = ~(_MARK if letters_only else _SPACE)[data]
     opens, closes = inside.copy(), inside.copy()
     opens[1:] &= ~inside[:-1]
     closes[:-1] &= ~inside[1:]
