@@ -5,13 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scholarisk.llm.byte_repeats import remove_repeated_bytes
 from scholarisk.llm.decontaminate import find_items
+from scholarisk.llm.embeddings import near_duplicate_vectors
 from scholarisk.llm.labels import id_remainder
 from scholarisk.llm.mixing import mix_sources
 from scholarisk.llm.pii import find_personal_data
 from scholarisk.llm.quality import quality_scores
 from scholarisk.llm.simhash import simhash_groups
 from scholarisk.llm.toxicity import toxicity_scores
+from scholarisk.llm.word_repeats import remove_repeated_words
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -42,6 +45,23 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     return _with_decision(scores, held_out, 0.5)
 
 
+def without_repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without 100-byte strings that occur earlier, as a digest."""
+    cut = remove_repeated_bytes(_table(spark, folder, "documents"))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def vector_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of embeddings that point the same way within a label."""
+    return near_duplicate_vectors(_table(spark, folder, "embeddings"))
+
+
+def without_repeated_words(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without 13-word windows of earlier documents, as a digest."""
+    cut = remove_repeated_words(_table(spark, folder, "documents"))
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """Spans of personal data in each document, with a digest of those found as written."""
     found = find_personal_data(_table(spark, folder, "documents"))

@@ -128,7 +128,8 @@ def _links(max_bits: int):
         yield links(*held)
 
     def links(keys: np.ndarray, fps: np.ndarray, docs: np.ndarray) -> pa.RecordBatch:
-        a, b = np.concatenate(close(keys, fps, docs), axis=1) if len(keys) else np.zeros((2, 0), np.int64)
+        bits = fps.view(np.uint64)  # bitwise_count takes the absolute value of signed numbers
+        a, b = np.concatenate(close(keys, bits, docs), axis=1) if len(keys) else np.zeros((2, 0), np.int64)
         return pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
 
     return run
