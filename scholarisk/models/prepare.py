@@ -1,15 +1,11 @@
 """Training-set preparation: labels, class weights, imputation, scaling, encoding, folds.
 
-Fitted preprocessing parameters are small (one value per feature, one
-entry per category) and are kept in a :class:`Preprocessing` object; the
-rows themselves are only ever transformed on the cluster.
+One median, mean and deviation per numeric feature reach the driver.  Categories, of
+which there may be any number, stay in a table that rows are joined with.
 """
 
 from __future__ import annotations
 
-import json
-from dataclasses import dataclass, field
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,8 +14,6 @@ from scholarisk.operators.ordering import with_position
 from scholarisk.operators.reports import exact_quantiles
 
 MISSING_CATEGORY = "missing"
-# A vocabulary larger than this is not a categorical feature any more.
-MAX_VOCABULARY = 100_000
 _UNIT = float(1 << 53)
 
 
@@ -131,74 +125,37 @@ def vocabulary_table(rows: DataFrame) -> DataFrame:
     filled = with_categories_filled(rows.select(*CATEGORICAL_FEATURES))
     long = filled.unpivot([], list(CATEGORICAL_FEATURES), "feature", "category")
     counts = long.groupBy("feature", "category").agg(F.count(F.lit(1)).alias("rows"))
-    w = Window.partitionBy("feature").orderBy("category")
-    return counts.select("feature", "category",
-                         (F.row_number().over(w) - 1).cast("int").alias("position"), "rows")
-
-
-@dataclass
-class Preprocessing:
-    """Fitted imputation, z-scaling and one-hot encoding of the model features."""
-
-    medians: dict[str, float | None]
-    scaling: dict[str, tuple[float | None, float | None]]
-    vocabulary: dict[str, list[str]] = field(default_factory=dict)
-
-    @classmethod
-    def fit(cls, rows: DataFrame) -> Preprocessing:
-        medians = {r["feature"]: r["fill_number"]
-                   for r in impute_parameters(rows).filter(F.col("kind") == "numeric").collect()}
-        scaling = standardize_parameters_from(_imputed(rows, medians))
-        vocab_rows = vocabulary_table(rows)
-        if vocab_rows.limit(MAX_VOCABULARY + 1).count() > MAX_VOCABULARY:
-            raise ValueError(f"more than {MAX_VOCABULARY} categories to encode")
-        vocabulary = {f: [] for f in CATEGORICAL_FEATURES}
-        for r in vocab_rows.orderBy("feature", "position").collect():
-            vocabulary[r["feature"]].append(r["category"])
-        return cls(medians, scaling, vocabulary)
-
-    @property
-    def width(self) -> int:
-        return len(NUMERIC_FEATURES) + sum(len(v) for v in self.vocabulary.values())
-
-    def feature_array(self) -> Column:
-        """The scaled numeric features followed by the one-hot categories, as array<double>."""
-        parts = []
-        for c in NUMERIC_FEATURES:
-            x = F.col(c).cast("double")
-            fill = self.medians.get(c)
-            if fill is not None:
-                x = F.coalesce(x, F.lit(float(fill)))
-            mean, std = self.scaling.get(c, (None, None))
-            if mean is not None:
-                x = x - F.lit(float(mean))
-                if std:
-                    x = x / F.lit(float(std))
-            parts.append(F.array(x))
-        for c in CATEGORICAL_FEATURES:
-            cats = self.vocabulary.get(c, [])
-            if not cats:
-                continue
-            value = F.coalesce(F.col(c), F.lit(MISSING_CATEGORY))
-            index = F.array_position(F.array(*[F.lit(v) for v in cats]), value)
-            parts.append(F.transform(F.sequence(F.lit(1), F.lit(len(cats))),
-                                     lambda i: F.when(i == index, 1.0).otherwise(0.0)))
-        return F.concat(*parts)
-
-    def transform(self, rows: DataFrame, keep: tuple[str, ...] = ("roll_no", "label")) -> DataFrame:
-        kept = [c for c in keep if c in rows.columns]
-        return rows.select(*kept, self.feature_array().alias("features"))
-
-    def to_json(self) -> str:
-        return json.dumps({"medians": self.medians,
-                           "scaling": {k: list(v) for k, v in self.scaling.items()},
-                           "vocabulary": self.vocabulary})
-
-    @classmethod
-    def from_json(cls, text: str) -> Preprocessing:
-        data = json.loads(text)
-        return cls(data["medians"], {k: tuple(v) for k, v in data["scaling"].items()},
-                   data["vocabulary"])
+    placed = with_position(counts, [F.asc("feature"), F.asc("category")], "_place")
+    starts = placed.groupBy("feature").agg(F.min("_place").alias("_start"))
+    return placed.join(starts, "feature").select(
+        "feature", "category", (F.col("_place") - F.col("_start")).cast("int").alias("position"), "rows")
+
+
+def prepared_matrix(rows: DataFrame) -> DataFrame:
+    """``roll_no, label, features``: imputed and scaled numbers, then one entry per category."""
+    medians = {r["feature"]: r["fill_number"]
+               for r in impute_parameters(rows).filter(F.col("kind") == "numeric").collect()}
+    scaling = standardize_parameters_from(_imputed(rows, medians))
+    parts = []
+    for c in NUMERIC_FEATURES:
+        mean, std = scaling[c]
+        x = F.col(c).cast("double")
+        if medians.get(c) is not None:
+            x = F.coalesce(x, F.lit(float(medians[c])))
+        if mean is not None:
+            x = (x - F.lit(float(mean))) / F.lit(float(std or 1.0))
+        parts.append(x)
+    encoded = [F.array(*parts)]
+    vocabulary = vocabulary_table(rows).checkpoint()
+    sizes = {r["feature"]: r["n"] for r in vocabulary.groupBy("feature").agg(F.count(F.lit(1)).alias("n")).collect()}
+    out = with_categories_filled(rows)
+    for c in CATEGORICAL_FEATURES:
+        places = vocabulary.where(F.col("feature") == c).select(F.col("category").alias(f"_{c}"), F.col("position").alias(f"_{c}_at"))
+        out = out.join(places, F.col(c) == F.col(f"_{c}"), "left")
+        before = F.col(f"_{c}_at")
+        encoded.append(F.concat(F.array_repeat(F.lit(0.0), before), F.array(F.lit(1.0)),
+                                F.array_repeat(F.lit(0.0), F.lit(sizes.get(c, 1)) - 1 - before)))
+    return out.select("roll_no", "label", F.concat(*encoded).alias("features"))
 
 
 def standardize_parameters(rows: DataFrame) -> DataFrame:

@@ -1,10 +1,9 @@
 """Model-path jobs: training set, preprocessing, candidates, calibration and scoring.
 
-Training reads the feature table once, writes the labelled rows to the
-shared checkpoint folder (so every fold fit reads files, not the feature
-lineage), cross-validates the candidates, calibrates the best and saves it.
-A trained model is kept per data folder for the life of the application,
-so scoring and inspection jobs reuse it instead of training again.
+Training writes the labelled rows to the shared checkpoint folder, cross-validates
+the candidates, calibrates the best and saves it.  A trained model is kept per data
+folder for the life of the application, so scoring and inspection jobs reuse it
+instead of training again.
 """
 
 from __future__ import annotations
@@ -12,11 +11,11 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from scholarisk.config import DEFAULT_AS_OF
 from scholarisk.models import prepare, training
-from scholarisk.models.candidates import (CANDIDATES, MEMBER_COLUMNS, SEED, SoftVoting,
-                                          fit_candidate)
+from scholarisk.models.candidates import CANDIDATES, MEMBERS, SEED, Candidate, fit_candidates
 from scholarisk.operators import scoring
 from scholarisk.plans import inputs
 from scholarisk.plans.model_features import model_feature_table_job
@@ -75,8 +74,7 @@ def category_vocabulary_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def prepared_training_matrix_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Imputed, scaled and encoded feature vector and label per training row."""
-    rows = training_rows_table(spark, base_dir)
-    return prepare.Preprocessing.fit(rows).transform(rows)
+    return prepare.prepared_matrix(training_rows_table(spark, base_dir))
 
 
 def stratified_folds_job(spark: SparkSession, base_dir: str, seed: int = SEED) -> DataFrame:
@@ -85,14 +83,10 @@ def stratified_folds_job(spark: SparkSession, base_dir: str, seed: int = SEED) -
         "roll_no", "label", "fold")
 
 
-def _prepared(spark: SparkSession, base_dir: str) -> DataFrame:
-    return prepared_training_matrix_job(spark, base_dir).persist()
-
-
 def _fit_job(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    prepared = _prepared(spark, base_dir)
-    model = fit_candidate(name, prepared)
-    return model.score(prepared).select("roll_no", "label", "probability")
+    rows = training_rows_table(spark, base_dir)
+    model, = fit_candidates((name,), training.labelled_sample(rows))
+    return training.with_scores(rows, probability=model.probability).select("roll_no", "label", "probability")
 
 
 def fit_random_forest_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -117,9 +111,13 @@ def fit_kernel_svm_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def fit_soft_voting_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Member and mean probabilities of the soft-voting candidate."""
-    prepared = _prepared(spark, base_dir)
-    model = SoftVoting.fit(prepared)
-    return model.score(prepared).select("roll_no", "label", *MEMBER_COLUMNS, "probability")
+    rows = training_rows_table(spark, base_dir)
+    voting, = fit_candidates(("voting",), training.labelled_sample(rows))
+
+    members = {name: Candidate(name, voting.prepared, m) for name, m in voting.model.members.items()}
+    scored = training.with_scores(rows, **{name: m.probability for name, m in members.items()})
+    mean = sum((F.col(c) for c in MEMBERS), F.lit(0.0)) / float(len(MEMBERS))
+    return scored.select("roll_no", "label", *MEMBERS, mean.alias("probability"))
 
 
 def fit_stacking_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -127,17 +125,22 @@ def fit_stacking_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return _fit_job(spark, base_dir, "stacking")
 
 
-def trained_model(spark: SparkSession, base_dir: str, model_dir: str | None = None,
-                  candidates=CANDIDATES, tree_settings=None) -> dict:
+def trained_model(spark: SparkSession, base_dir: str, candidates: tuple[str, ...] = CANDIDATES, **settings) -> dict:
     """Train (once per data folder and application) and save the calibrated model."""
     key = (spark.sparkContext.applicationId, base_dir)
     if key not in _TRAINED:
         rows = training_rows_table(spark, base_dir)
-        target = model_dir or scratch_path(spark, "dropout-model")
-        summary, results, model = training.train_dropout_model(
-            rows, target, candidates, tree_settings=tree_settings)
-        _TRAINED[key] = {"summary": summary, "results": results, "model": model,
-                         "model_dir": target, "rows": rows}
+        folded = prepare.with_folds(rows, 5, SEED)
+        sizes = {r["fold"]: r["n"] for r in folded.groupBy("fold").agg(F.count(F.lit(1)).alias("n")).collect()}
+        sample = training.labelled_sample(folded)
+        fits = training.fit_folds(spark, sample, scratch_path(spark, "fold-fits"), candidates, **settings)
+        aucs = [tuple(r) for r in fits.select("model_name", "fold", "auc").collect()]
+        summary = training.summarize(aucs, candidates)
+        best = next(r[0] for r in summary if r[4])
+        model = training.calibrate(fits, best, sample)
+        target = scratch_path(spark, "dropout-model")
+        model.save(spark, target)
+        _TRAINED[key] = {"summary": summary, "aucs": aucs, "sizes": sizes, "model": model, "model_dir": target, "rows": rows}
     return _TRAINED[key]
 
 
@@ -145,30 +148,26 @@ def train_dropout_model_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Cross-validated AUC per candidate, the selected one calibrated and saved."""
     summary = trained_model(spark, base_dir)["summary"]
     return spark.createDataFrame(
-        summary, "model_name string, folds int, mean_auc double, std_auc double, "
-                 "selected boolean")
+        summary, "model_name string, folds int, mean_auc double, std_auc double, selected boolean")
 
 
 def cross_validated_auc_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Held-out ROC-AUC per candidate and fold."""
-    results = trained_model(spark, base_dir)["results"]
+    state = trained_model(spark, base_dir)
     return spark.createDataFrame(
-        [(n, int(f), int(c), a) for n, f, c, a in results],
+        [(name, fold, state["sizes"].get(fold, 0), auc) for name, fold, auc in state["aucs"]],
         "model_name string, fold int, held_out_rows bigint, auc double")
 
 
 def calibrate_isotonic_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Raw and calibrated probabilities of the selected candidate per training row.
 
-    The raw probability comes from the candidate refitted on all rows; both
-    are computed on the same row, so students with several rows pair up.
+    The raw probability comes from the candidate refitted on all rows.
     """
     state = trained_model(spark, base_dir)
-    rows, model = state["rows"], state["model"]
-    pre, raw_model = training.fit_on(rows, model.name)
-    scored = raw_model.score(rows.withColumn("features", pre.feature_array()),
-                             "raw_probability").drop("features")
-    return model.score(scored, "calibrated_probability").select(
+    model = state["model"]
+    refitted, = fit_candidates((model.name,), training.labelled_sample(state["rows"]))
+    return training.with_scores(state["rows"], raw_probability=refitted.probability, calibrated_probability=model.probability).select(
         "roll_no", "label", "raw_probability", "calibrated_probability")
 
 
@@ -176,23 +175,16 @@ def save_and_load_model_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Probabilities before and after a save and a load in a fresh session."""
     state = trained_model(spark, base_dir)
     loaded = training.CalibratedModel.load(spark.newSession(), state["model_dir"])
-    features = model_feature_table_job(spark, base_dir)
-    both = state["model"].score(features, "before")
-    both = loaded.score(both, "after")
-    return both.select("roll_no", "before", "after")
+    return training.with_scores(model_feature_table_job(spark, base_dir), before=state["model"].probability,
+                                after=loaded.probability).select("roll_no", "before", "after")
 
 
-def score_students_with_model_job(spark: SparkSession, base_dir: str,
-                                  model_dir: str | None = None,
+def score_students_with_model_job(spark: SparkSession, base_dir: str, model_dir: str | None = None,
                                   output_dir: str | None = None) -> DataFrame:
-    """Score every student with marks using the saved model and write the risk report."""
-    if model_dir is None:
-        model_dir = trained_model(spark, base_dir)["model_dir"]
-    model = training.CalibratedModel.load(spark, model_dir)
-    features = model_feature_table_job(spark, base_dir).persist()
-    scored = model.score(features, "dropout_probability")
+    """Score every student with marks using the saved model, write the risk report and return its rows."""
+    model = training.CalibratedModel.load(spark, model_dir or trained_model(spark, base_dir)["model_dir"])
+    scored = training.with_scores(model_feature_table_job(spark, base_dir), dropout_probability=model.probability)
     names = inputs.roster(spark, base_dir).select("roll_no", "name")
-    report = scoring.assemble_model_report(scored, names)
-    target = output_dir or scratch_path(spark, "risk-report")
-    write_csv_report(report, target)
+    report = scoring.assemble_model_report(scored, names).checkpoint()
+    write_csv_report(report, output_dir or scratch_path(spark, "risk-report"))
     return report

@@ -1,22 +1,21 @@
 """Training-set preparation and model fitting on a small planted-signal table."""
 
 import math
-import tempfile
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from scholarisk.models import prepare, training
-from scholarisk.models.candidates import TreeSettings, TreeModel, fit_candidate
-from scholarisk.models.evaluation import roc_auc
+from scholarisk.models.candidates import CANDIDATES, TreeSettings, fit_candidates
 from scholarisk.operators.features import CATEGORICAL_FEATURES, FEATURE_COLUMNS
 
-SMALL = {"random_forest": TreeSettings("forest", 15, 4, min_leaf=2, weighting="balanced"),
-         "gradient_boosting": TreeSettings("boosting", 5, 2, subsample=0.8),
-         "weighted_boosting": TreeSettings("boosting", 5, 2, subsample=0.8, weighting="positive"),
-         "members": (TreeSettings("forest", 5, 3), TreeSettings("boosting", 4, 2),
-                     TreeSettings("boosting", 4, 2, rate=0.3, weighting="positive"))}
+# Few and shallow trees, for speed.
+SMALL = {"settings": {"random_forest": TreeSettings("forest", 25, 6, min_leaf=2, weighting="balanced"),
+                      "gradient_boosting": TreeSettings("boosting", 10, 2, subsample=0.8),
+                      "weighted_boosting": TreeSettings("boosting", 10, 2, subsample=0.8, weighting="positive")},
+         "members": {"p_forest": TreeSettings("forest", 10, 5, weighting="balanced"), "p_boosting": TreeSettings("boosting", 8, 2),
+                     "p_weighted_boosting": TreeSettings("boosting", 8, 2, rate=0.3, weighting="positive")}}
 
 
 @pytest.fixture(scope="module")
@@ -57,17 +56,19 @@ def test_class_weights_law(rows):
     assert math.isclose(sum(r.weight * r.label_rows for r in w), rows.count())
 
 
-def test_preprocessing_shapes_and_unseen_category(spark, rows):
-    pre = prepare.Preprocessing.fit(rows)
-    out = pre.transform(rows).collect()
-    assert all(len(r.features) == pre.width for r in out)
-    unseen = rows.limit(1).withColumn("email_domain", F.lit("elsewhere.test"))
-    vec = pre.transform(unseen).first().features
-    start = 25 + len(pre.vocabulary["gender"])
-    assert vec[start:start + len(pre.vocabulary["email_domain"])] == [0.0, 0.0]
-    # Scaled numeric columns have mean 0 on the training rows.
-    means = np.mean(np.array([r.features[:25] for r in out]), axis=0)
-    assert np.allclose(means, 0.0, atol=1e-9)
+def test_matrix_holds_scaled_numbers_and_one_entry_per_category(rows):
+    out = np.array([r["features"] for r in prepare.prepared_matrix(rows).collect()])
+    assert out.shape == (240, 25 + 3 + 2 + 2)
+    assert np.allclose(out[:, :25].mean(axis=0), 0.0, atol=1e-9)
+    assert all((out[:, a:b].sum(axis=1) == 1).all() for a, b in ((25, 28), (28, 30), (30, 32)))
+
+
+def test_any_number_of_categories_gets_positions(spark):
+    many = spark.range(120_000).select(F.lit("F").alias("gender"), F.concat("id", F.lit(".test")).alias("email_domain"),
+                                       F.lit(None).cast("string").alias("parent_email_domain"))
+    found = prepare.vocabulary_table(many).where("feature = 'email_domain'").agg(
+        F.count_distinct("position"), F.min("position"), F.max("position")).first()
+    assert tuple(found) == (120_000, 0, 119_999)
 
 
 def test_synthetic_labels_follow_propensity(spark):
@@ -82,56 +83,53 @@ def test_synthetic_labels_follow_propensity(spark):
     assert sorted(labels.collect()) == sorted(again.collect())
 
 
-def test_forest_learns_planted_signal(rows):
-    pre = prepare.Preprocessing.fit(rows)
-    prepared = pre.transform(rows)
-    model = fit_candidate("random_forest", prepared, tree_settings=SMALL)
-    scored = model.score(prepared)
-    probs = [r.probability for r in scored.collect()]
-    assert all(0.0 <= p <= 1.0 for p in probs)
-    assert roc_auc(scored, "probability", "label") > 0.6
-
-
-def test_svm_probabilities(rows):
-    prepared = prepare.Preprocessing.fit(rows).transform(rows)
-    scored = fit_candidate("svm", prepared).score(prepared)
-    assert roc_auc(scored, "probability", "label") > 0.6
-
-
-def test_calibration_and_save_load_round_trip(spark, rows):
-    folded = prepare.with_folds(rows, 5, 42)
-    model = training.calibrate(folded, "random_forest", tree_settings=SMALL)
-    before = model.score(rows, "p").select("roll_no", "p").collect()
-    assert all(0.0 <= r.p <= 1.0 for r in before)
-    mean_p = sum(r.p for r in before) / len(before)
-    share = rows.agg(F.avg("label")).first()[0]
-    assert abs(mean_p - share) < 0.1
-    for pre, m, iso in model.pairs:
-        bounds = list(iso.boundaries.toArray())
-        preds = list(iso.predictions.toArray())
-        assert bounds == sorted(bounds) and preds == sorted(preds)
-    path = tempfile.mkdtemp(prefix="model-") + "/calibrated"
-    model.save(path)
-    loaded = training.CalibratedModel.load(spark.newSession(), path)
-    after = loaded.score(rows, "p").select("roll_no", "p").collect()
-    assert sorted(before) == sorted(after)
-
-
-def test_cross_validation_selects_one(rows):
-    folded = prepare.with_folds(rows, 5, 42)
-    results = training.cross_validated_auc(folded, ("random_forest", "svm"), tree_settings=SMALL)
-    assert len(results) == 10 and all(0.0 <= r[3] <= 1.0 for r in results)
-    summary = training.summarize_cv(results, ("random_forest", "svm"))
-    assert sum(1 for r in summary if r[4]) == 1
-
-
-def test_tree_model_save_load(spark, rows):
-    prepared = prepare.Preprocessing.fit(rows).transform(rows)
-    model = TreeModel.fit(prepared, SMALL["gradient_boosting"])
-    path = tempfile.mkdtemp(prefix="gbt-") + "/m"
-    model.save(path)
-    from scholarisk.models.candidates import load_candidate
-    again = load_candidate(spark, path)
-    a = sorted(model.score(prepared).select("roll_no", "probability").collect())
-    b = sorted(again.score(prepared).select("roll_no", "probability").collect())
-    assert a == b
+@pytest.fixture(scope="module")
+def sample(rows):
+    return training.labelled_sample(prepare.with_folds(rows, 5, 42))
+
+
+@pytest.mark.parametrize("name", CANDIDATES)
+def test_candidates_learn_and_ignore_row_order(sample, name):
+    model, = fit_candidates((name,), sample, **SMALL)
+    scores = model.probability(sample)
+    assert ((scores >= 0) & (scores <= 1)).all()
+    assert training.ranked_share(scores, sample["label"].to_numpy()) > 0.8
+    again, = fit_candidates((name,), sample.sample(frac=1, random_state=3), **SMALL)
+    assert np.array_equal(again.probability(sample), scores)
+
+
+def test_weighting_raises_dropouts_and_voting_is_the_mean(sample):
+    plain, weighted, voting = fit_candidates(("gradient_boosting", "weighted_boosting", "voting"), sample, **SMALL)
+    assert weighted.probability(sample).mean() >= plain.probability(sample).mean()
+    each = voting.model.columns(*voting.prepared.transform(sample))
+    assert np.allclose(voting.probability(sample), each.mean(axis=1), atol=1e-12)
+
+
+def test_unseen_and_missing_values_are_scored(sample):
+    model, = fit_candidates(("voting",), sample, **SMALL)
+    odd = sample.head(3).assign(email_domain=["elsewhere.test", None, ""], fee_paid_ratio=np.nan)
+    assert np.isfinite(model.probability(odd)).all()
+
+
+def test_fold_fits_calibrate_save_and_load(spark, rows, sample, tmp_path):
+    fits = training.fit_folds(spark, sample, str(tmp_path / "fits"), ("random_forest", "svm", "voting", "stacking"), **SMALL)
+    aucs = [tuple(r) for r in fits.select("model_name", "fold", "auc").collect()]
+    assert len(aucs) == 20 and all(0 <= a <= 1 for _, _, a in aucs)
+    summary = training.summarize(aucs, ("random_forest", "svm", "voting", "stacking"))
+    assert sum(r[4] for r in summary) == 1 and all(r[2] > 0.6 for r in summary)
+    model = training.calibrate(fits, "random_forest", sample)
+    model.save(spark, str(tmp_path / "model"))
+    loaded = training.CalibratedModel.load(spark.newSession(), str(tmp_path / "model"))
+    scored = training.with_scores(rows, before=model.probability, after=loaded.probability).toPandas()
+    assert (scored["before"] == scored["after"]).all() and scored["before"].between(0, 1).all()
+    assert abs(scored["before"].mean() - scored["label"].mean()) < 0.05
+
+
+def test_steps_are_the_isotonic_fit():
+    steps = training.Steps.fit(np.array([0.1, 0.2, 0.2, 0.3, 0.4]), np.array([0.0, 1, 1, 0, 1]))
+    assert steps(np.array([0.0, 0.1, 0.25, 0.3, 0.9])).tolist() == pytest.approx([0, 0, 2 / 3, 2 / 3, 1])
+
+
+def test_equal_scores_count_half():
+    assert training.ranked_share(np.array([0.5, 0.5, 0.9]), np.array([0, 1, 1])) == 0.75
+    assert training.ranked_share(np.array([0.5]), np.array([1])) is None
