@@ -56,8 +56,8 @@ def model_risk_score(p: Column | str) -> Column:
 
 
 def rule_tier(score: Column | str) -> Column:
-    """Rule-path tier: Low below 0.4, Medium below 0.7, else High."""
-    s = as_col(score)
+    """Rule-path tier: Low below 0.4, Medium below 0.7, else High, at 12 places."""
+    s = F.bround(as_col(score), 12)
     return (F.when(s < RULE_MEDIUM_CUTOFF, F.lit("Low"))
             .when(s < RULE_HIGH_CUTOFF, F.lit("Medium")).otherwise(F.lit("High")))
 

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from scholarisk.operators import merges
 from scholarisk.session import scratch_path
-from scholarisk.sources.stored import StoredTable
 from scholarisk.sources.tables import read_table
 
 UPLOADS = 3
@@ -28,7 +27,7 @@ def split_uploads(df: DataFrame, parts: int = UPLOADS) -> list[DataFrame]:
 def attendance_upsert_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Attendance uploads merged into the stored cell table, latest mark winning."""
     root = scratch_path(spark, "attendance-cells")
-    table = StoredTable(spark, root)
+    table = merges.attendance_table(spark, root)
     uploads = split_uploads(read_table(spark, base_dir, "attendance_marks"))
     for i, upload in enumerate(uploads + uploads[:1]):
         merges.upsert_attendance(table, upload, f"attendance-upload-{i % len(uploads)}",
@@ -38,7 +37,7 @@ def attendance_upsert_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def fee_bills_upsert_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Fee exports merged into the stored bill table, latest export winning."""
-    table = StoredTable(spark, scratch_path(spark, "fee-bills"))
+    table = merges.bills_table(spark, scratch_path(spark, "fee-bills"))
     uploads = split_uploads(read_table(spark, base_dir, "fee_bills"))
     for i, upload in enumerate(uploads + uploads[:1]):
         merges.upsert_bills(table, upload, f"fee-export-{i}")
@@ -47,7 +46,7 @@ def fee_bills_upsert_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def roster_upsert_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Roster exports merged into the stored student table, latest row winning."""
-    table = StoredTable(spark, scratch_path(spark, "roster"))
+    table = merges.roster_table(spark, scratch_path(spark, "roster"))
     uploads = split_uploads(read_table(spark, base_dir, "roster"))
     for i, upload in enumerate(uploads + uploads[:1]):
         merges.upsert_roster(table, upload, f"roster-export-{i}")
