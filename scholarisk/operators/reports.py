@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from scholarisk.config import PASS_MARK, RuleConfig
 from scholarisk.functions.labels import tier_rank
 from scholarisk.operators.ordering import with_position
+from scholarisk.operators.rules import RULE_REPORT_COLUMNS
 
 QUARTILES = (0.25, 0.5, 0.75)
 
@@ -39,9 +40,19 @@ def student_options(students: DataFrame) -> DataFrame:
         .alias("label"))
 
 
-def student_detail(report: DataFrame, roll_no: int) -> DataFrame:
-    """The report row of one student (at most one row)."""
-    return report.filter(F.col("roll_no") == F.lit(roll_no).cast("long")).limit(1)
+def student_detail(scored: DataFrame, roll_no: int | None = None) -> DataFrame:
+    """The report row of one student (by default the smallest roll number); at most one row.
+
+    The rank is the number of students ahead plus one, so nothing is sorted.
+    """
+    students = scored.withColumn("_key", F.bround("risk_score", 12)).checkpoint()
+    if roll_no is None:
+        roll_no = students.agg(F.min("roll_no")).first()[0]
+    one = students.where(F.col("roll_no") == F.lit(roll_no).cast("long")).limit(1)
+    found = one.select("_key").first()
+    ahead = 0 if found is None else students.where(
+        (F.col("_key") > found["_key"]) | ((F.col("_key") == found["_key"]) & (F.col("roll_no") < roll_no))).count()
+    return one.withColumn("risk_rank", F.lit(ahead + 1).cast("int")).select(*RULE_REPORT_COLUMNS)
 
 
 def fee_split(master: DataFrame) -> DataFrame:
@@ -160,10 +171,9 @@ def attendance_trend(cells: DataFrame) -> DataFrame:
 
 def subject_failure_rates(marks: DataFrame) -> DataFrame:
     """Per subject and exam: students and marks, mean mark and share below the pass mark."""
-    return (marks.filter(F.col("mark").isNotNull())
-            .groupBy("subject", "exam")
-            .agg(F.countDistinct("roll_no").alias("students"),
-                 F.count(F.lit(1)).alias("marks"),
+    return (marks.groupBy("subject", "exam")
+            .agg(F.countDistinct(F.when(F.col("mark").isNotNull(), F.col("roll_no"))).alias("students"),
+                 F.count("mark").alias("marks"),
                  F.avg("mark").alias("mean_mark"),
                  F.count_if(F.col("mark") < PASS_MARK).alias("below_40"))
             .withColumn("fail_share", F.try_divide(F.col("below_40"), F.col("marks"))))

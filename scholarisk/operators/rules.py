@@ -9,6 +9,7 @@ fees so that results do not depend on the clock.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterator
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,9 +18,8 @@ from scholarisk.config import DEFAULT_AS_OF, PASS_MARK, RuleConfig
 from scholarisk.functions.labels import percent_2dp, rule_advice, rule_tier
 from scholarisk.operators.ordering import with_position
 
-# Rule configurations scored in one pass are carried as literals; a table
-# with more rows than this is not a set of settings.
-MAX_RULE_CONFIGS = 10_000
+# Rule configurations that are carried as literals in one pass over the students.
+CONFIGS_PER_PASS = 1_000
 
 
 def attendance_ratio(cells: DataFrame) -> DataFrame:
@@ -75,8 +75,7 @@ def fee_ledger(bills: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     due date while anything is unpaid, else 0; never negative.
     """
     ledger = (bills.groupBy("roll_no")
-              .agg(F.sum("total_fee").cast("long").alias("total_fee"),
-                   F.sum("paid_fee").cast("long").alias("paid_fee"),
+              .agg(F.sum("total_fee").alias("total_fee"), F.sum("paid_fee").alias("paid_fee"),
                    F.max("last_date").alias("last_date"),
                    F.max("payment_date").alias("payment_date")))
     paid_late = (F.col("payment_date").isNotNull() & F.col("last_date").isNotNull()
@@ -86,7 +85,8 @@ def fee_ledger(bills: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
              .when(unpaid, F.greatest(F.lit(0), F.datediff(F.lit(as_of), F.col("last_date"))))
              .otherwise(F.lit(0)))
     return ledger.select(
-        "roll_no", "total_fee", "paid_fee", "last_date", "payment_date",
+        "roll_no", F.col("total_fee").cast("long").alias("total_fee"), F.col("paid_fee").cast("long").alias("paid_fee"),
+        "last_date", "payment_date",
         F.when(F.col("total_fee") > 0, F.col("paid_fee") / F.col("total_fee"))
         .otherwise(F.lit(1.0)).alias("fee_paid_ratio"),
         delay.cast("int").alias("payment_delay_days"))
@@ -178,12 +178,13 @@ def rule_risk_report(master: DataFrame, cfg: RuleConfig = RuleConfig()) -> DataF
     return rank_by_rule_risk(rule_risk(master, cfg)).select(*RULE_REPORT_COLUMNS)
 
 
-def configs_from_table(rule_configs: DataFrame) -> list[RuleConfig]:
-    """Stored configurations with a usable overdue-days divisor (d > 0)."""
+def config_blocks(rule_configs: DataFrame) -> Iterator[list[RuleConfig]]:
+    """Stored configurations with a usable overdue-days divisor (d > 0), about a thousand at a time."""
     usable = rule_configs.filter(F.col("fee_overdue_days") > 0)
-    if usable.limit(MAX_RULE_CONFIGS + 1).count() > MAX_RULE_CONFIGS:
-        raise ValueError(f"more than {MAX_RULE_CONFIGS} rule configurations")
-    return [RuleConfig(**row.asDict()) for row in usable.collect()]
+    blocks = -(-usable.count() // CONFIGS_PER_PASS)
+    for block in range(blocks):
+        yield [RuleConfig(**row.asDict()) for row in
+               usable.where(F.pmod(F.xxhash64("config_id"), F.lit(blocks)) == block).collect()]
 
 
 def rule_risk_scores(master: DataFrame, configs: list[RuleConfig]) -> DataFrame:
@@ -230,7 +231,24 @@ def rule_config_sweep(scores: DataFrame, rule_configs: DataFrame) -> DataFrame:
                        F.count_if(F.col("risk_tier") == "High").alias("high_count"),
                        F.avg("risk_score").alias("mean_risk")))
     names = rule_configs.select("config_id", "config_name")
-    return (per_config.join(F.broadcast(names), "config_id", "left")
+    return (per_config.join(names, "config_id", "left")
             .select("config_id", "config_name", "students", "low_count", "medium_count",
                     "high_count", "mean_risk",
                     (F.col("high_count") / F.col("students")).alias("high_share")))
+
+
+FACTORS = {"attendance": ("att_factor", "w_att"), "assessment": ("ass_factor", "w_ass"), "fee": ("fee_factor", "w_fee"),
+           "attempts": ("attempts_factor", "w_attempts")}
+
+
+def intervention_targets(scored: DataFrame, cfg: RuleConfig = RuleConfig()) -> DataFrame:
+    """Per Medium or High student, the factor that adds most to the risk, and the risk without it."""
+    total = sum(getattr(cfg, weight) for _, weight in FACTORS.values())
+    shares = F.array(*[F.struct(F.bround(F.col(factor) * getattr(cfg, weight) / total, 12).alias("rounded"), F.lit(-i).alias("order"),
+                                F.lit(name).alias("factor"), (F.col(factor) * getattr(cfg, weight) / total).alias("share"))
+                       for i, (name, (factor, weight)) in enumerate(FACTORS.items())])
+    main = F.array_max(shares)
+    left = F.col("risk_score") - F.col("_main.share")
+    return scored.where(F.col("risk_tier").isin("Medium", "High")).withColumn("_main", main).select(
+        "roll_no", "name", "risk_score", "risk_tier", F.col("_main.factor").alias("main_factor"), F.col("_main.share").alias("contribution"),
+        left.alias("risk_if_fixed"), rule_tier(left).alias("tier_if_fixed"))

@@ -208,3 +208,37 @@ def risk_tier_agreement(latest: DataFrame, rule_report: DataFrame) -> DataFrame:
     # At most 4 x 3 groups: the total is a tiny window.
     total = F.sum("students").over(Window.partitionBy(F.lit(0)))
     return counts.withColumn("share", F.col("students") / total)
+
+
+def risk_report_history(report: DataFrame) -> DataFrame:
+    """Per student and scoring run, the tier and how it changed since the run before."""
+    runs = report.groupBy("roll_no", "scored_at").agg(F.first("tier").alias("tier"))
+    # One student's scoring runs: a handful of rows.
+    before = Window.partitionBy("roll_no").orderBy("scored_at")
+    step = tier_rank("tier") - tier_rank("previous_tier")
+    return runs.withColumns({"previous_scored_at": F.lag("scored_at").over(before), "previous_tier": F.lag("tier").over(before)}).withColumn(
+        "change", F.when(F.col("previous_scored_at").isNull(), "first").when(step.isNull(), "unknown")
+        .when(step > 0, "raised").when(step < 0, "lowered").otherwise("same"))
+
+
+def scoring_backtest(scores: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """Per scoring of ``scores(scoring, roll_no, score, tier)``, how well it tells leavers from stayers.
+
+    The AUC comes from rank sums over cluster-wide positions; equal scores share
+    their mean rank.
+    """
+    known = scores.join(outcomes.select("roll_no", F.col("dropped_out").alias("left")), "roll_no")
+    placed = with_position(known, [F.asc("scoring"), F.asc("score"), F.asc("roll_no")], "_at")
+    flagged = F.col("tier").isin("Medium", "High")
+    ties = placed.groupBy("scoring", "score").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(F.col("left") == 1).alias("gone"), F.min("_at").alias("low"), F.max("_at").alias("high"),
+        F.count_if(flagged).alias("flagged"), F.count_if(flagged & (F.col("left") == 1)).alias("caught"))
+    per = ties.groupBy("scoring").agg(
+        F.sum("n").alias("students"), F.sum("gone").alias("leavers"), F.sum(F.col("gone") * (F.col("low") + F.col("high")) / 2).alias("_ranks"),
+        (F.min("low") - 1).alias("_start"), F.sum("flagged").alias("flagged"), F.sum("caught").alias("caught"))
+    gone = F.col("leavers")
+    wins = F.col("_ranks") - gone * F.col("_start") - gone * (gone + 1) / 2
+    return per.select(
+        "scoring", "students", "leavers", F.try_divide(wins, (gone * (F.col("students") - gone)).cast("double")).alias("auc"), "flagged", "caught",
+        F.try_divide("caught", "flagged").alias("precision"), F.try_divide("caught", "leavers").alias("recall"),
+        F.try_divide(2 * F.col("caught"), F.col("flagged") + gone).alias("f1"))

@@ -1,92 +1,13 @@
-"""Every job by name, for the command line and for checks over a data folder."""
+"""Every job by name, for the command line: the functions of the plan modules whose names end in ``_job``."""
 
 from __future__ import annotations
 
 from scholarisk.plans import (canonical, maintenance, model_features, reporting, rule_path,
-                              saved_reports, streams, training)
+                              saved_reports, sheets, streams, training)
 
 JOBS = {
-    "validate_uploads": rule_path.validate_uploads_job,
-    "clean_roster": canonical.clean_roster_job,
-    "clean_exam_marks": canonical.clean_exam_marks_job,
-    "clean_attendance": canonical.clean_attendance_job,
-    "clean_assessment_scores": canonical.clean_assessment_scores_job,
-    "clean_fee_bills": canonical.clean_fee_bills_job,
-    "attendance_ratio": rule_path.attendance_ratio_job,
-    "subject_scores": rule_path.subject_scores_job,
-    "assessment_summary": rule_path.assessment_summary_job,
-    "fee_ledger": rule_path.fee_ledger_job,
-    "student_master": rule_path.student_master_job,
-    "risk_factors": rule_path.risk_factors_job,
-    "rule_risk_report": rule_path.rule_risk_report_job,
-    "rule_risk_scores": rule_path.rule_risk_scores_job,
-    "rule_config_sweep": rule_path.rule_config_sweep_job,
-    "failed_attempts_by_subject": model_features.failed_attempts_by_subject_job,
-    "mark_statistics": model_features.mark_statistics_job,
-    "failure_profile": model_features.failure_profile_job,
-    "best_of_two_features": model_features.best_of_two_features_job,
-    "fee_features": model_features.fee_features_job,
-    "attendance_features": model_features.attendance_features_job,
-    "monthly_attendance_summary": model_features.monthly_attendance_summary_job,
-    "demographic_features": model_features.demographic_features_job,
-    "marks_wide": model_features.marks_wide_job,
-    "failures_by_subject": model_features.failures_by_subject_job,
-    "model_feature_table": model_features.model_feature_table_job,
-    "load_saved_report": saved_reports.load_saved_report_job,
-    "latest_saved_scores": saved_reports.latest_saved_scores_job,
-    "risk_tiers": saved_reports.risk_tiers_job,
-    "rank_by_risk": saved_reports.rank_by_risk_job,
-    "risk_distribution": saved_reports.risk_distribution_job,
-    "risk_kpis": saved_reports.risk_kpis_job,
-    "at_risk_students": saved_reports.at_risk_students_job,
-    "alert_queue": saved_reports.alert_queue_job,
-    "risk_label_audit": saved_reports.risk_label_audit_job,
-    "saved_scores_on_roster": saved_reports.saved_scores_on_roster_job,
-    "high_risk_export": saved_reports.high_risk_export_job,
-    "saved_score_auc": saved_reports.saved_score_auc_job,
-    "score_with_fallback": saved_reports.score_with_fallback_job,
-    "risk_tier_agreement": saved_reports.risk_tier_agreement_job,
-    "assemble_risk_report": saved_reports.assemble_risk_report_job,
-    "format_report": reporting.format_report_job,
-    "student_options": reporting.student_options_job,
-    "student_detail": reporting.student_detail_job,
-    "fee_split": reporting.fee_split_job,
-    "risk_profile": reporting.risk_profile_job,
-    "grade_spread": reporting.grade_spread_job,
-    "marks_by_tier": reporting.marks_by_tier_job,
-    "cohort_risk_summary": reporting.cohort_risk_summary_job,
-    "attendance_trend": reporting.attendance_trend_job,
-    "subject_failure_rates": reporting.subject_failure_rates_job,
-    "daily_attendance_rates": reporting.daily_attendance_rates_job,
-    "late_mark_audit": reporting.late_mark_audit_job,
-    "approx_mark_quantiles": reporting.approx_mark_quantiles_job,
-    "approx_daily_attenders": reporting.approx_daily_attenders_job,
-    "parent_contacts": reporting.parent_contacts_job,
-    "alert_outbox": reporting.alert_outbox_job,
-    "alert_summary": reporting.alert_summary_job,
-    "training_rows": training.training_rows_job,
-    "dropout_propensity": training.dropout_propensity_job,
-    "synthetic_labels": training.synthetic_labels_job,
-    "class_weights": training.class_weights_job,
-    "impute_parameters": training.impute_parameters_job,
-    "standardize_parameters": training.standardize_parameters_job,
-    "category_vocabulary": training.category_vocabulary_job,
-    "prepared_training_matrix": training.prepared_training_matrix_job,
-    "stratified_folds": training.stratified_folds_job,
-    "fit_random_forest": training.fit_random_forest_job,
-    "fit_gradient_boosting": training.fit_gradient_boosting_job,
-    "fit_weighted_boosting": training.fit_weighted_boosting_job,
-    "fit_kernel_svm": training.fit_kernel_svm_job,
-    "fit_soft_voting": training.fit_soft_voting_job,
-    "fit_stacking": training.fit_stacking_job,
-    "train_dropout_model": training.train_dropout_model_job,
-    "cross_validated_auc": training.cross_validated_auc_job,
-    "calibrate_isotonic": training.calibrate_isotonic_job,
-    "save_and_load_model": training.save_and_load_model_job,
-    "score_students_with_model": training.score_students_with_model_job,
-    "attendance_upsert": maintenance.attendance_upsert_job,
-    "fee_bills_upsert": maintenance.fee_bills_upsert_job,
-    "roster_upsert": maintenance.roster_upsert_job,
-    "attendance_stream_ratio": streams.attendance_stream_ratio_job,
-    "alert_stream_outbox": streams.alert_stream_outbox_job,
+    name.removesuffix("_job"): job
+    for module in (canonical, maintenance, model_features, reporting, rule_path, saved_reports, sheets, streams, training)
+    for name, job in vars(module).items()
+    if name.endswith("_job") and not name.startswith("_") and job.__module__ == module.__name__
 }

@@ -9,8 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from scholarisk.config import DEFAULT_AS_OF
 from scholarisk.operators import cleaning, features
 from scholarisk.plans import inputs
+from scholarisk.session import scratch_path
 from scholarisk.sources.tables import read_table
 
+_WRITTEN: dict[tuple, str] = {}  # feature tables of this application
+
 
 def failed_attempts_by_subject_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per student and subject, exam marks below the pass mark."""
@@ -68,10 +71,20 @@ def failures_by_subject_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def model_feature_table_job(spark: SparkSession, base_dir: str,
                             as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
-    """The model path's 28 features for every student with marks."""
-    return features.model_feature_table(
-        features.student_mark_summary(inputs.exam_marks_long(spark, base_dir),
-                                      inputs.exam_subject_count(spark, base_dir)),
-        features.fee_features(inputs.fee_bills(spark, base_dir)),
-        features.attendance_features(inputs.attendance_cells(spark, base_dir)),
-        features.demographic_features(inputs.roster(spark, base_dir), as_of))
+    """The model path's 28 features for every student with marks.
+
+    The table is written to the shared folder once per application and version of
+    its inputs; training and scoring read it there.
+    """
+    key = (spark.sparkContext.applicationId, base_dir, as_of,
+           inputs.version(spark, base_dir, ("exam_marks", "fee_bills", "attendance_marks", "roster")))
+    if key not in _WRITTEN:
+        target = scratch_path(spark, "model-features")
+        features.model_feature_table(
+            features.student_mark_summary(inputs.exam_marks_long(spark, base_dir),
+                                          inputs.exam_subject_count(spark, base_dir)),
+            features.fee_features(inputs.fee_bills(spark, base_dir)),
+            features.attendance_features(inputs.attendance_cells(spark, base_dir)),
+            features.demographic_features(inputs.roster(spark, base_dir), as_of)).write.parquet(target)
+        _WRITTEN[key] = target
+    return spark.read.parquet(_WRITTEN[key])

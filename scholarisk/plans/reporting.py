@@ -7,10 +7,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scholarisk.config import DEFAULT_AS_OF, RuleConfig
-from scholarisk.operators import alerts, cleaning, reports, rules
+from scholarisk.config import DEFAULT_AS_OF
+from scholarisk.operators import alerts, cleaning, reports
 from scholarisk.plans import inputs
-from scholarisk.plans.rule_path import rule_risk_report_job
+from scholarisk.plans.rule_path import rule_risk_report_job, scored_students
 from scholarisk.session import scratch_path
 from scholarisk.sources.tables import read_table
 
@@ -27,12 +27,7 @@ def student_options_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def student_detail_job(spark: SparkSession, base_dir: str, roll_no: int | None = None) -> DataFrame:
     """One student's rule-risk report row (default: the smallest roll number)."""
-    if roll_no is None:
-        first = inputs.roster(spark, base_dir).agg(F.min("roll_no")).first()[0]
-        if first is None:
-            return rule_risk_report_job(spark, base_dir).limit(0)
-        roll_no = int(first)
-    return reports.student_detail(rule_risk_report_job(spark, base_dir), roll_no)
+    return reports.student_detail(scored_students(spark, base_dir), roll_no)
 
 
 def fee_split_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -42,8 +37,7 @@ def fee_split_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def risk_profile_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """The four rule factors per student as rows."""
-    scored = rules.rule_risk(inputs.student_master(spark, base_dir))
-    return reports.risk_profile(scored)
+    return reports.risk_profile(scored_students(spark, base_dir))
 
 
 def grade_spread_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -54,14 +48,14 @@ def grade_spread_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def marks_by_tier_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Box-plot statistics of average marks per rule tier."""
-    return reports.marks_by_tier(rules.rule_risk(inputs.student_master(spark, base_dir)))
+    scored = scored_students(spark, base_dir).select("roll_no", "risk_tier", "avg_all_marks")
+    return reports.marks_by_tier(scored.checkpoint())  # read for the quartiles and for the extremes
 
 
 def cohort_risk_summary_job(spark: SparkSession, base_dir: str,
                             as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Rule risk per department and batch."""
-    return reports.cohort_risk_summary(
-        rules.rule_risk(inputs.student_master(spark, base_dir, as_of), RuleConfig()))
+    return reports.cohort_risk_summary(scored_students(spark, base_dir, as_of=as_of))
 
 
 def attendance_trend_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -101,7 +95,7 @@ def parent_contacts_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _outbox(spark: SparkSession, base_dir: str, limit: int | None) -> DataFrame:
-    return alerts.alert_outbox(rule_risk_report_job(spark, base_dir),
+    return alerts.alert_outbox(scored_students(spark, base_dir),
                                alerts.parent_contacts(inputs.roster(spark, base_dir)), limit)
 
 

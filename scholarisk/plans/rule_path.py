@@ -7,6 +7,7 @@ returns a DataFrame; nothing is collected.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -70,21 +71,31 @@ def risk_factors_job(spark: SparkSession, base_dir: str, config_id: int = 1,
         "roll_no", "config_id", "att_factor", "ass_factor", "fee_factor", "attempts_factor")
 
 
+def scored_students(spark: SparkSession, base_dir: str, cfg: RuleConfig = RuleConfig(),
+                    as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Every roster student's rule risk, not ranked.  Refuses to run when the uploads fail validation."""
+    require_valid_uploads(spark, base_dir)
+    return rules.rule_risk(inputs.student_master(spark, base_dir, as_of), cfg)
+
+
+def intervention_targets_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What to put right first for each student at risk."""
+    return rules.intervention_targets(scored_students(spark, base_dir))
+
+
 def rule_risk_report_job(spark: SparkSession, base_dir: str, cfg: RuleConfig = RuleConfig(),
                          as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
-    """Every roster student ranked by rule-based risk with factors, tier and advice.
-
-    Refuses to run when the uploads fail validation.
-    """
-    require_valid_uploads(spark, base_dir)
-    return rules.rule_risk_report(inputs.student_master(spark, base_dir, as_of), cfg)
+    """Every roster student ranked by rule-based risk with factors, tier and advice."""
+    return rules.rank_by_rule_risk(scored_students(spark, base_dir, cfg, as_of)).select(*rules.RULE_REPORT_COLUMNS)
 
 
 def rule_risk_scores_job(spark: SparkSession, base_dir: str,
                          as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Every master student scored under every stored rule configuration."""
-    configs = rules.configs_from_table(read_table(spark, base_dir, "rule_configs"))
-    return rules.rule_risk_scores(inputs.student_master(spark, base_dir, as_of), configs)
+    master = inputs.student_master(spark, base_dir, as_of)
+    blocks = [rules.rule_risk_scores(master, configs)
+              for configs in rules.config_blocks(read_table(spark, base_dir, "rule_configs"))]
+    return reduce(DataFrame.unionByName, blocks) if blocks else rules.rule_risk_scores(master, [])
 
 
 def rule_config_sweep_job(spark: SparkSession, base_dir: str,

@@ -13,7 +13,7 @@ from scholarisk.models.evaluation import roc_auc_summary
 from scholarisk.operators import scoring
 from scholarisk.plans import inputs
 from scholarisk.plans.model_features import model_feature_table_job
-from scholarisk.plans.rule_path import rule_risk_report_job
+from scholarisk.plans.rule_path import rule_risk_report_job, rule_risk_scores_job, scored_students
 from scholarisk.session import scratch_path
 from scholarisk.sources.files import write_csv_report
 from scholarisk.sources.tables import SCHEMAS, conform, read_raw, read_table
@@ -119,7 +119,7 @@ def risk_tier_agreement_job(spark: SparkSession, base_dir: str,
                             as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Saved model tier against fresh rule tier, students per pair."""
     return scoring.risk_tier_agreement(latest_saved_scores_job(spark, base_dir),
-                                       rule_risk_report_job(spark, base_dir, as_of=as_of))
+                                       scored_students(spark, base_dir, as_of=as_of))
 
 
 def assemble_risk_report_job(spark: SparkSession, base_dir: str,
@@ -129,3 +129,17 @@ def assemble_risk_report_job(spark: SparkSession, base_dir: str,
     names = inputs.roster(spark, base_dir).select("roll_no", "name")
     return scoring.assemble_risk_report(model_feature_table_job(spark, base_dir, as_of),
                                         latest, names)
+
+
+def risk_report_history_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How each student's saved tier changed between scoring runs."""
+    return scoring.risk_report_history(saved_report(spark, base_dir))
+
+
+def scoring_backtest_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Saved model scores and every rule configuration held against real dropouts."""
+    saved = latest_saved_scores_job(spark, base_dir).select(
+        F.lit("model").alias("scoring"), "roll_no", F.col("dropout_probability").alias("score"), "tier")
+    ruled = rule_risk_scores_job(spark, base_dir).select(
+        F.col("config_id").cast("string").alias("scoring"), "roll_no", F.bround("risk_score", 12).alias("score"), F.col("risk_tier").alias("tier"))
+    return scoring.scoring_backtest(saved.unionByName(ruled), read_table(spark, base_dir, "dropout_outcomes"))
