@@ -13,9 +13,6 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scholarisk.functions.parsing import blank_to_null
-
-
 def read_sheet(spark: SparkSession, path: str) -> DataFrame:
     """A headed CSV sheet with every column as text; types are applied later."""
     return (spark.read.option("header", True).option("inferSchema", False)
@@ -99,9 +96,3 @@ def read_csv_report(spark: SparkSession, path: str, schema: str | None = None) -
     reader = reader.schema(schema) if schema else reader.option("inferSchema", True)
     df = reader.csv(path)
     return df.select(*[F.col(f"`{c}`").alias(snake_case(c)) for c in df.columns])
-
-
-def tidy_text(df: DataFrame, columns: list[str]) -> DataFrame:
-    """Trim text columns, with empty cells as null."""
-    return df.select(*[blank_to_null(c).alias(c) if c in columns else F.col(f"`{c}`")
-                       for c in df.columns])
