@@ -13,6 +13,7 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+
 def read_sheet(spark: SparkSession, path: str) -> DataFrame:
     """A headed CSV sheet with every column as text; types are applied later."""
     return (spark.read.option("header", True).option("inferSchema", False)
