@@ -89,4 +89,5 @@ def byte_windows(data: np.ndarray, bounds: np.ndarray, size: int) -> ByteWindows
     for at in range(0, len(first), _PIECE):  # the leftmost of the least
         runs = first[at:at + _PIECE]
         place[at:at + _PIECE] = runs + shorter[runs[:, None] + np.arange(span)].argmin(axis=1)
-    return ByteWindows(first, last, anchor[first], place, full)
+    # Least hashes crowd at the low end; mixed again, they spread evenly over buckets.
+    return ByteWindows(first, last, mix(anchor[first]), place, full)
