@@ -13,8 +13,6 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-ESCAPE = "\\"
-
 
 @dataclass(frozen=True)
 class ChatTemplate:
