@@ -132,7 +132,10 @@ def rewrite(text: str) -> tuple[str, list[int], list[int]]:
 
 
 def find_disguised(text: str, plain: dict[str, list[Span]]) -> dict[str, list[Span]]:
-    """Source spans that only show in the rewritten text and touch no plain span of their kind."""
+    """Source spans found in the rewritten text that reach beyond the plain spans of their kind.
+
+    A partly disguised identifier may also have a plain span, which covers only a part of it.
+    """
     if not _may_be_disguised(text):
         return {}
     clear, starts, ends = rewrite(text)
@@ -144,7 +147,7 @@ def find_disguised(text: str, plain: dict[str, list[Span]]) -> dict[str, list[Sp
         for a, b in plain[kind] if taken else ():
             taken[a:b] = [True] * (b - a)
         found = [(starts[a], ends[b - 1]) for a, b in spans]
-        out[kind] = [(a, b) for a, b in found if not (taken and any(taken[a:b]))]
+        out[kind] = [(a, b) for a, b in found if not (taken and all(taken[a:b]))]
     return out
 
 
@@ -157,7 +160,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
 
     Returns ``doc_id``, the counts ``n_email, n_ip, n_card, n_phone`` of spans as
     written, ``base_spans`` with those, and ``spans`` with those and the disguised
-    ones.  Spans are listed as ``kind:start:end`` in code points, end exclusive, by
+    ones, which may overlap them.  Spans are listed as ``kind:start:end`` in code points, end exclusive, by
     kind and start.  Null and empty texts have none.  Repeated rows each get their
     row; other columns are ignored.
     """

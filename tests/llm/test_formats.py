@@ -62,12 +62,16 @@ def test_plain_spans_follow_the_patterns(text):
     ("call five five five one two three four five six seven today", "phone", "five five five one two three four five six seven"),
     ("host １９２.0.2.7 is up", "ip", "１９２.0.2.7"),
     ("card ４１１１ 1111 1111 1111.", "card", "４１１１ 1111 1111 1111"),
+    ("to jane.d\u043ee@example.com now", "email", "jane.d\u043ee@example.com"),
+    ("to jane\u200b.doe@example.com now", "email", "jane\u200b.doe@example.com"),
+    ("to jane@mail.example.c\u043em now", "email", "jane@mail.example.c\u043em"),
+    ("call +49 30 1234567\uff18 now", "phone", "+49 30 1234567\uff18"),
 ])
 def test_disguises_map_back_to_the_source(text, kind, hidden):
     plain = find_plain(text)
     spans = [text[a:b] for a, b in plain[kind] + find_disguised(text, plain).get(kind, [])]
-    assert hidden in spans or "".join(spans) and hidden.endswith(spans[0])
-    assert f"[{kind.upper()}]" in mask_text(text)
+    assert hidden in spans
+    assert mask_text(text) == text.replace(hidden, f"[{kind.upper()}]")
 
 
 @pytest.mark.parametrize("text", ["look at polka dot dresses", "one or two of three", "", "meet at noon. dot the i", "número uno"])
