@@ -134,7 +134,7 @@ def trained_model(spark: SparkSession, base_dir: str, candidates: tuple[str, ...
         sizes = {r["fold"]: r["n"] for r in folded.groupBy("fold").agg(F.count(F.lit(1)).alias("n")).collect()}
         sample = training.labelled_sample(folded)
         fits = training.fit_folds(spark, sample, scratch_path(spark, "fold-fits"), candidates, **settings)
-        aucs = [tuple(r) for r in fits.select("model_name", "fold", "auc").collect()]
+        aucs = training.held_out_aucs(folded, fits)
         summary = training.summarize(aucs, candidates)
         best = next(r[0] for r in summary if r[4])
         model = training.calibrate(fits, best, sample)

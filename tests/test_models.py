@@ -1,6 +1,7 @@
 """Training-set preparation and model fitting on a small planted-signal table."""
 
 import math
+import pickle
 
 import numpy as np
 import pytest
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 
 from scholarisk.models import prepare, training
 from scholarisk.models.candidates import CANDIDATES, TreeSettings, fit_candidates
+from scholarisk.models.evaluation import roc_auc_by
 from scholarisk.operators.features import CATEGORICAL_FEATURES, FEATURE_COLUMNS
 
 # Few and shallow trees, for speed.
@@ -83,6 +85,12 @@ def test_synthetic_labels_follow_propensity(spark):
     assert sorted(labels.collect()) == sorted(again.collect())
 
 
+def ranked_share(score, label):
+    """Share of (positive, negative) pairs in the right order, ties counting one half."""
+    gaps = score[label == 1][:, None] - score[label == 0]
+    return float(((gaps > 0) + (gaps == 0) / 2).mean())
+
+
 @pytest.fixture(scope="module")
 def sample(rows):
     return training.labelled_sample(prepare.with_folds(rows, 5, 42))
@@ -93,7 +101,7 @@ def test_candidates_learn_and_ignore_row_order(sample, name):
     model, = fit_candidates((name,), sample, **SMALL)
     scores = model.probability(sample)
     assert ((scores >= 0) & (scores <= 1)).all()
-    assert training.ranked_share(scores, sample["label"].to_numpy()) > 0.8
+    assert ranked_share(scores, sample["label"].to_numpy()) > 0.8
     again, = fit_candidates((name,), sample.sample(frac=1, random_state=3), **SMALL)
     assert np.array_equal(again.probability(sample), scores)
 
@@ -113,7 +121,7 @@ def test_unseen_and_missing_values_are_scored(sample):
 
 def test_fold_fits_calibrate_save_and_load(spark, rows, sample, tmp_path):
     fits = training.fit_folds(spark, sample, str(tmp_path / "fits"), ("random_forest", "svm", "voting", "stacking"), **SMALL)
-    aucs = [tuple(r) for r in fits.select("model_name", "fold", "auc").collect()]
+    aucs = training.held_out_aucs(prepare.with_folds(rows, 5, 42), fits)
     assert len(aucs) == 20 and all(0 <= a <= 1 for _, _, a in aucs)
     summary = training.summarize(aucs, ("random_forest", "svm", "voting", "stacking"))
     assert sum(r[4] for r in summary) == 1 and all(r[2] > 0.6 for r in summary)
@@ -125,11 +133,23 @@ def test_fold_fits_calibrate_save_and_load(spark, rows, sample, tmp_path):
     assert abs(scored["before"].mean() - scored["label"].mean()) < 0.05
 
 
+def test_candidates_are_compared_on_every_row_of_a_fold(spark, rows, tmp_path):
+    folded = prepare.with_folds(rows, 5, 42)
+    part = training.labelled_sample(folded, limit=120)
+    fits = training.fit_folds(spark, part, str(tmp_path / "fits"), ("random_forest",), **SMALL)
+    models = {r["fold"]: pickle.loads(r["fitted"]) for r in fits.collect()}
+    every = training.labelled_sample(folded)
+    assert len(part) < 200 and len(every) == 240
+    for _, fold, auc in training.held_out_aucs(folded, fits):
+        held = every[every["fold"] == fold]
+        assert auc == pytest.approx(ranked_share(models[fold].probability(held), held["label"].to_numpy()))
+
+
 def test_steps_are_the_isotonic_fit():
     steps = training.Steps.fit(np.array([0.1, 0.2, 0.2, 0.3, 0.4]), np.array([0.0, 1, 1, 0, 1]))
     assert steps(np.array([0.0, 0.1, 0.25, 0.3, 0.9])).tolist() == pytest.approx([0, 0, 2 / 3, 2 / 3, 1])
 
 
-def test_equal_scores_count_half():
-    assert training.ranked_share(np.array([0.5, 0.5, 0.9]), np.array([0, 1, 1])) == 0.75
-    assert training.ranked_share(np.array([0.5]), np.array([1])) is None
+def test_equal_scores_count_half(spark):
+    scored = spark.createDataFrame([("a", 0.5, 0), ("a", 0.5, 1), ("a", 0.9, 1), ("b", 0.5, 1)], "name string, score double, label int")
+    assert {tuple(r) for r in roc_auc_by(scored, ["name"]).collect()} == {("a", 0.75), ("b", None)}
