@@ -35,18 +35,35 @@ DIGIT_WORDS = {word: str(value) for words in (
     "zero one two three four five six seven eight nine", "null eins zwei drei vier fünf sechs sieben acht neun",
     "zéro un deux trois quatre cinq six sept huit neuf", "cero uno dos tres cuatro cinco seis siete ocho nueve",
 ) for value, word in enumerate(words.split())}
-# Endings that mark "name at host dot ending" as an address.
-ENDINGS = "com|org|net|edu|gov|info|io|eu|uk|de|fr|es|example|test"
+ARTICLES = ("one", "un", "uno")
+# Endings that mark "name at host dot ending" as an address: any two letters, and the usual longer ones.
+ENDINGS = ("[a-z]{2}|com|org|net|edu|gov|mil|int|info|biz|name|pro|mobi|jobs|coop|aero|museum|travel|asia|cat|app|dev|xyz|online|site|shop"
+           "|store|tech|cloud|email|mail|blog|news|live|life|world|agency|digital|media|group|company|solutions|services|consulting"
+           "|academy|school|university|health|care|bank|law|berlin|hamburg|koeln|bayern|wien|swiss|paris|london|amsterdam|madrid|nyc"
+           "|example|test|invalid")
+# Words before "at" or after it that make it a plain preposition: "look at the dot", "visit us at example.com".
+NO_NAMES = frozenset(
+    "look looks looked looking see find found visit visits read reads available is are was were be been us me him her them it you more "
+    "here there online published hosted located listed posted registered site website page pages blog store shop stay arrive arrived meet "
+    "met starts started ends point pointed points stare staring stared aim aimed and or not only out up down back now today free".split())
+NO_HOSTS = "the|a|an|this|that|these|those|each|every|my|your|his|her|our|their|its"
 
 _WORD = "|".join(sorted(DIGIT_WORDS, key=len, reverse=True))
 _AT, _DOT = r"\s*[\[({<]\s*(?:at|@)\s*[\])}>]\s*", r"\s*[\[({<]\s*(?:dot|\.)\s*[\])}>]\s*"
+_WORD_AT = rf"\s+at\s+(?!(?:{NO_HOSTS})\s)(?=[\w-]+(?:(?:\s+dot\s+|\.)[\w-]+)*?(?:\s+dot\s+|\.)(?:{ENDINGS})\b)"
 _DISGUISE = re.compile(
-    rf"(?P<digits>\b(?:{_WORD})(?:[ ,-]+(?:{_WORD})){{6,}}\b)"
-    rf"|(?P<at>{_AT}|(?<=\w)\s+at\s+(?=[\w-]+(?:\s+dot\s+[\w-]+)*\s+dot\s+(?:{ENDINGS})\b))"
+    rf"(?P<digits>\b(?:{_WORD})(?:[ ,-]+(?:{_WORD}))*\b)"
+    rf"|(?P<at>{_AT})|(?P<word_at>(?<=\w){_WORD_AT})"
     rf"|(?P<dot>{_DOT}|(?<=\w)\s+dot\s+(?=\w))"
     r"|(?P<character>[^\x00-\u036f])|(?P<soft>\u00ad)", re.IGNORECASE)
+_LAST_WORD = re.compile(r"\w+\Z")
 _DIGIT_WORD = re.compile(_WORD, re.IGNORECASE)
 _ODD_CHARACTER = re.compile("[\u00ad\u0370-\u04ff\u2000-\u206f\u2460-\u24ff\ufeff\uff01-\uff5e\U0001d400-\U0001d7ff]")
+_PLAIN_AT = re.compile(r"at\s+[\w-]++\.\w")
+# What a short run of digit words stands beside when it is a part of a number.
+_BEFORE_DIGITS = re.compile(rf"(?:[0-9+][ ().,-]*|\b(?:{_WORD})\.|\bdot[\s\])}}>]+)\Z", re.IGNORECASE)
+_AFTER_DIGITS = re.compile(r"[ (),-]*[0-9]|\.[0-9]|\.(?:" + _WORD + r")\b|[\s\[({<]+dot\b", re.IGNORECASE)
+_SPELLED = re.compile(rf"[0-9+][ ().,-]*+(?:{_WORD})\b|\b(?:{_WORD})(?:(?:[ ,-]+(?:{_WORD})){{6}}\b|\.(?:{_WORD})\.|[ (),.-]+[0-9])")
 _BRACKETS = re.compile(r"[\[({<]\s*(?:at|dot|@|\.)\s*[\])}>]", re.IGNORECASE)
 
 Span = tuple[int, int]
@@ -90,7 +107,7 @@ def _may_be_disguised(text: str) -> bool:
     if not text.isascii() and _ODD_CHARACTER.search(text):
         return True
     low = text.lower()
-    return "dot" in low or bool(_BRACKETS.search(low)) or sum(low.count(w) for w in DIGIT_WORDS) >= 7
+    return "dot" in low or any(form.search(low) for form in (_BRACKETS, _PLAIN_AT, _SPELLED))
 
 
 def _plain_character(character: str) -> str:
@@ -100,6 +117,17 @@ def _plain_character(character: str) -> str:
     return plain if plain.isascii() and len(plain) == 1 else character
 
 
+def _are_digits(text: str, start: int, end: int) -> bool:
+    """Whether digit words are meant as digits: many in a row, or beside digits, a plus or dots.
+
+    A lone "one" or "un" between a number and other words is an article.
+    """
+    if _AFTER_DIGITS.match(text, end) or len(_DIGIT_WORD.findall(text, start, end)) >= 7:
+        return True
+    before = _BEFORE_DIGITS.search(text, max(start - 8, 0), start)
+    return bool(before) and not (before[0][0].isdigit() and before[0][-1] == " " and text[start:end].lower() in ARTICLES)
+
+
 def rewrite(text: str) -> tuple[str, list[int], list[int]]:
     """The text without disguises, and the source start and end of each of its characters."""
     out, starts, ends, at = [], [], [], 0
@@ -115,6 +143,10 @@ def rewrite(text: str) -> tuple[str, list[int], list[int]]:
         ends.extend(range(start + 1, end + 1))
 
     for m in _DISGUISE.finditer(text):
+        if m.lastgroup == "digits" and not _are_digits(text, *m.span()):
+            continue
+        if m.lastgroup == "word_at" and _LAST_WORD.search(text, max(m.start() - 20, 0), m.start())[0].lower() in NO_NAMES:
+            continue
         copy(at, m.start())
         at = m.end()
         if m.lastgroup == "digits":
@@ -123,8 +155,8 @@ def rewrite(text: str) -> tuple[str, list[int], list[int]]:
                 emit("+", words[0].start(), words[0].start())
             for word in words:
                 emit(DIGIT_WORDS[word[0].lower()], *word.span())
-        elif m.lastgroup in ("at", "dot"):
-            emit("@" if m.lastgroup == "at" else ".", *m.span())
+        elif m.lastgroup in ("at", "word_at", "dot"):
+            emit("." if m.lastgroup == "dot" else "@", *m.span())
         else:
             emit(_plain_character(m[0]), *m.span())
     copy(at, len(text))

@@ -62,6 +62,16 @@ def test_plain_spans_follow_the_patterns(text):
     ("call five five five one two three four five six seven today", "phone", "five five five one two three four five six seven"),
     ("host １９２.0.2.7 is up", "ip", "１９２.0.2.7"),
     ("card ４１１１ 1111 1111 1111.", "card", "４１１１ 1111 1111 1111"),
+    ("write to jane at firma dot nl now", "email", "jane at firma dot nl"),
+    ("write to jane at post dot firma dot ch.", "email", "jane at post dot firma dot ch"),
+    ("write to jane at example.com now", "email", "jane at example.com"),
+    ("call +49 one five one 2345678 now", "phone", "+49 one five one 2345678"),
+    ("call +49 151 23456 seven eight, please", "phone", "+49 151 23456 seven eight"),
+    ("host one nine two dot zero dot two dot seven is up", "ip", "one nine two dot zero dot two dot seven"),
+    ("host 192.zero.2.seven is up", "ip", "192.zero.2.seven"),
+    ("host one nine two.zero.two.seven is up", "ip", "one nine two.zero.two.seven"),
+    ("card four one one one 1111 1111 1111.", "card", "four one one one 1111 1111 1111"),
+    ("card 4111 one one one one 1111 1111.", "card", "4111 one one one one 1111 1111"),
     ("to jane.d\u043ee@example.com now", "email", "jane.d\u043ee@example.com"),
     ("to jane\u200b.doe@example.com now", "email", "jane\u200b.doe@example.com"),
     ("to jane@mail.example.c\u043em now", "email", "jane@mail.example.c\u043em"),
@@ -74,11 +84,17 @@ def test_disguises_map_back_to_the_source(text, kind, hidden):
     assert mask_text(text) == text.replace(hidden, f"[{kind.upper()}]")
 
 
-@pytest.mark.parametrize("text", ["look at polka dot dresses", "one or two of three", "", "meet at noon. dot the i", "número uno"])
+@pytest.mark.parametrize("text", ["look at polka dot dresses", "one or two of three", "", "meet at noon. dot the i", "número uno",
+                                  "visit us at example.com", "point at the dot in red", "in 2020 one of 3 left", "dix + un",
+                                  "we met at noon.Then we left"])
 def test_clean_text_stays(text):
     assert mask_text(text) == text
 
 
+def test_an_article_after_a_number_stays():
+    assert mask_text("call +1 (555) 555-0100 one more time") == "call [PHONE] one more time"
+
+
 def test_personal_data_of_odd_rows(spark):
     rows = [*odd_rows(random.Random(5)), (5001, "a@b.example 192.0.2.7 999.1.1.1 +1 (555) 555-0100"), (None, None)]
     found = {r["doc_id"]: r for r in find_personal_data(documents(spark, rows)).collect()}
