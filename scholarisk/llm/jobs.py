@@ -5,12 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scholarisk.llm.alignment import align_tokenizers, byte_model_path, with_link_counts
 from scholarisk.llm.byte_repeats import remove_repeated_bytes
 from scholarisk.llm.decontaminate import find_items
 from scholarisk.llm.embeddings import near_duplicate_vectors
 from scholarisk.llm.labels import id_remainder
+from scholarisk.llm.manifest import add_proofs, folded_root, siblings
 from scholarisk.llm.mixing import mix_sources
 from scholarisk.llm.pii import find_personal_data
+from scholarisk.llm.pieces import decode_pieces, encode_pieces, model_path
 from scholarisk.llm.quality import quality_scores
 from scholarisk.llm.simhash import simhash_groups
 from scholarisk.llm.toxicity import toxicity_scores
@@ -77,3 +80,25 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 def document_simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
     """SimHash fingerprint and near-duplicate group of each document."""
     return simhash_groups(_table(spark, folder, "documents"))
+
+
+def checked_copy(rows: DataFrame) -> DataFrame:
+    """Whether each row of a copy is the one in the manifest, from its ``copy_leaf`` beside the original ``leaf``."""
+    proven = add_proofs(rows, "source", "doc_id").withColumn("folded_root", folded_root(F.col("copy_leaf"), F.col("proof")))
+    return proven.select("doc_id", "leaf", "subroot", "root", F.sha2(siblings(F.col("proof")), 256).alias("proof_sha256"),
+                         "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"))
+
+
+def aligned_tokenizers(spark: SparkSession, folder: str) -> DataFrame:
+    """How a byte-level and a SentencePiece tokenizer cut each document, and how usual their links are."""
+    aligned = align_tokenizers(_table(spark, folder, "documents"), byte_model_path(), model_path())
+    digests = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("").alias("groups_sha256")
+    return with_link_counts(aligned.select("doc_id", "n_a", "n_b", "n_groups", digests, "pairs", "times", "slice")).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def piece_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """SentencePiece ids of each document and the text that they decode to, as digests."""
+    decoded = decode_pieces(encode_pieces(_table(spark, folder, "documents"), model_path()), model_path())
+    return decoded.select("doc_id", (F.octet_length("tokens") / 4).cast("long").alias("n_tokens"),
+                          F.sha2("tokens", 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256"))
