@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from scholarisk.llm.rows import numbered
 from scholarisk.llm.words import find_words, slices, whole_windows, window_hashes
 
 SHINGLE_WORDS = 5
@@ -140,6 +141,7 @@ def _searcher(ids: list, texts: list[str], shingle_words: int, containment: floa
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """The rows of ``docs`` in which no item is found; rows without an id stay."""
-    found = find_items(docs, items).select(F.col("doc_id").alias("_found")).where("_found is not null").distinct()
-    return docs.join(found, F.col("doc_id") == F.col("_found"), "left_anti")
+    """The rows of ``docs`` in which no item is found; a missing or repeated id makes no difference."""
+    rows = numbered(docs)
+    found = find_items(rows.select(F.col("_row").alias("doc_id"), "text"), items).select(F.col("doc_id").alias("_found")).distinct()
+    return rows.join(found, F.col("_row") == F.col("_found"), "left_anti").select(*docs.columns)

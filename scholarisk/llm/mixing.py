@@ -11,6 +11,7 @@ than its size starts over, up to twice.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -18,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from scholarisk.llm.rows import numbered
 from scholarisk.session import checkpoint_dir
 
 WEIGHTS = (5.0, 2.0, 1.0)  # of the sources in order of their names, repeating
@@ -26,6 +28,7 @@ MAX_REPEATS = 2.0
 BLOCK_TOKENS = 2048
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)  # 2**64 / phi
 _SLOTS = 1 << 14  # slots that are ranked together
+_WORD = re.compile(r"[^\x20\x09-\x0D]+")
 _BUCKET_DOCS = 2048  # documents of one source that are laid out together, about
 
 
@@ -120,24 +123,15 @@ def _laid_out(sized: DataFrame, names: Column) -> DataFrame:
         offsets, ["source_no", "bucket"]).withColumn("first", F.col("offset") + F.col("inside"))
 
 
-def mix_sources(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, total_share: float = TOTAL_SHARE,
-                max_repeats: float = MAX_REPEATS, block_tokens: int = BLOCK_TOKENS) -> DataFrame:
-    """How the mix uses every row of ``docs(doc_id, text, source, ...)``.
+def _use(sized: DataFrame, weights: tuple[float, ...], total_share: float, max_repeats: float, block_tokens: int) -> tuple[DataFrame, DataFrame] | None:
+    """``sized(doc_id, source, size, row)`` with the targets, and the pieces that fill the mix; None without rows.
 
-    Returns ``doc_id, source, size, source_size, target, taken, slots``: the
-    row's words, its source's words and target, the words that the mix takes from
-    the row, repeats counted, and the slots that hold them in ascending order.
-    Sources follow each other by code point with null last, and get ``weights``
-    in turn.  Null and empty texts have no words and are not taken.  Repeated
-    rows count each on its own; other columns are ignored.  Reruns agree.
+    A piece is a run of ``words`` words of a row from word ``start`` on.  It stands
+    ``place`` words into the ``slot``.
     """
-    checkpoint_dir(docs.sparkSession)
-    sized = docs.select(F.col("doc_id").cast("long"), "source", word_count(F.col("text")).alias("size")).withColumn(
-        "row", F.monotonically_increasing_id()).checkpoint()
     plan = source_plan(sized, weights, total_share, max_repeats)
     if not plan:
-        return sized.select("doc_id", "source", "size", F.lit(0).cast("long").alias("source_size"), F.lit(0.0).alias("target"),
-                            F.lit(0).cast("long").alias("taken"), F.array().cast("array<long>").alias("slots"))
+        return None
     names = F.array(*[F.lit("" if name is None else "=" + name) for name, _, _ in plan])
     number = F.col("source_no").cast("int")
     rows = _laid_out(sized, names).withColumns({
@@ -146,24 +140,73 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, total_sha
     passes = F.explode(F.sequence(F.lit(0), F.lit(int(np.ceil(max_repeats)) - 1)))
     begin = F.col("first") + F.col("pass") * F.col("source_size")
     end = F.least(begin + F.col("size"), F.round("target").cast("long"))
+    here = F.greatest("begin", F.col("block") * block_tokens)
     pieces = (rows.where("size > 0").select("row", "source_no", "first", "size", "source_size", "target", passes.alias("pass"))
               .select("row", "source_no", begin.alias("begin"), end.alias("end")).where("begin < end")
               .select("*", F.explode(F.sequence(F.floor(F.col("begin") / block_tokens),
                                                 F.floor((F.col("end") - 1) / block_tokens))).alias("block"))
-              .withColumn("words", F.least("end", (F.col("block") + 1) * block_tokens) - F.greatest("begin", F.col("block") * block_tokens)))
-    used = (pieces.join(_schedule(sized, plan, block_tokens), ["source_no", "block"])
-            .groupBy(F.col("row").alias("used")).agg(F.sum("words").alias("taken"), F.sort_array(F.collect_list("slot")).alias("slots")))
+              .select("row", "source_no", "block", (here - F.col("begin")).alias("start"), (here - F.col("block") * block_tokens).alias("place"),
+                      (F.least("end", (F.col("block") + 1) * block_tokens) - here).alias("words")))
+    return rows, pieces.join(_schedule(sized, plan, block_tokens), ["source_no", "block"])
+
+
+def mix_sources(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, total_share: float = TOTAL_SHARE,
+                max_repeats: float = MAX_REPEATS, block_tokens: int = BLOCK_TOKENS) -> DataFrame:
+    """How the mix uses every row of ``docs(doc_id, text, source, ...)``.
+
+    Returns ``doc_id, source, size, source_size, target, taken, slots``: the
+    row's words, its source's words and target, the words that the mix takes from
+    the row, repeats counted, and the slots that hold them in ascending order.
+    Sources follow each other by code point with null last, and get ``weights``
+    in turn.  Null and empty texts have no words and are not taken.  Repeated
+    rows count each on its own; other columns are ignored.  Reruns agree.
+    """
+    checkpoint_dir(docs.sparkSession)
+    sized = docs.select(F.col("doc_id").cast("long"), "source", word_count(F.col("text")).alias("size")).withColumn(
+        "row", F.monotonically_increasing_id()).checkpoint()
+    mix = _use(sized, weights, total_share, max_repeats, block_tokens)
+    if not mix:
+        return sized.select("doc_id", "source", "size", F.lit(0).cast("long").alias("source_size"), F.lit(0.0).alias("target"),
+                            F.lit(0).cast("long").alias("taken"), F.array().cast("array<long>").alias("slots"))
+    rows, pieces = mix
+    used = pieces.groupBy(F.col("row").alias("used")).agg(F.sum("words").alias("taken"), F.sort_array(F.collect_list("slot")).alias("slots"))
     return rows.join(used, F.col("row") == F.col("used"), "left").select(
         "doc_id", "source", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken"),
         F.coalesce("slots", F.array().cast("array<long>")).alias("slots"))
 
 
-def mixed_documents(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that the mix takes, with ``taken`` words and the ``slots`` that they fill.
+def words_of(text: str, start: int, words: int) -> str:
+    """A run of words with the white space after them; the first piece keeps the white space before it."""
+    firsts = [m.start() for m in _WORD.finditer(text)]
+    firsts[0] = 0
+    return text[firsts[start]:firsts[start + words] if start + words < len(firsts) else None]
 
-    A row whose slots lie in the mix twice is meant to be read twice.  Rows
-    without an id are left out, since the mix names rows by id.
+
+def mixed_documents(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, total_share: float = TOTAL_SHARE,
+                    max_repeats: float = MAX_REPEATS, block_tokens: int = BLOCK_TOKENS) -> DataFrame:
+    """The mix itself: the rows of ``docs`` cut into pieces and repeated as their source's target asks.
+
+    Read in the order of ``slot`` and ``place``, the pieces hold the sources in their
+    target shares throughout.  Each piece has all columns of its row, with the piece in
+    ``text`` and its length in ``n_chars``, if that column exists.  A row may fill
+    several slots or none.  Missing and repeated ids make no difference; rows without
+    words are not taken; older columns named ``slot`` and ``place`` are replaced.
     """
-    used = mix_sources(docs).where("taken > 0").groupBy(F.col("doc_id").alias("_used")).agg(
-        F.sum("taken").alias("taken"), F.sort_array(F.flatten(F.collect_list("slots"))).alias("slots"))
-    return docs.drop("taken", "slots").join(used, F.col("doc_id") == F.col("_used")).drop("_used")
+    stored = numbered(docs.drop("slot", "place"))
+    names = [c for c in stored.columns if c != "_row"]
+    sized = stored.select(F.col("_row").alias("doc_id"), "source", word_count(F.col("text")).alias("size"), F.col("_row").alias("row")).checkpoint()
+    mix = _use(sized, weights, total_share, max_repeats, block_tokens)
+    if not mix:
+        return stored.select(*names, F.lit(0).cast("long").alias("slot"), F.lit(0).cast("long").alias("place"))
+    used = mix[1].select(F.col("row").alias("_used"), "slot", "place", F.struct("start", "words").alias("_piece"))
+    pieces = stored.join(used, F.col("_row") == F.col("_used")).select(*names, "slot", "place", "_piece")
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            at = batch.schema.get_field_index("text")
+            runs = batch.column("_piece").to_pylist()
+            texts = [words_of(t.as_py(), **run) for t, run in zip(batch.column(at), runs)]
+            yield batch.set_column(at, "text", pa.array(texts, pa.string())).drop_columns(["_piece"])
+
+    out = pieces.mapInArrow(cut, pieces.drop("_piece").schema)
+    return out.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in names else out

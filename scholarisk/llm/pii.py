@@ -27,14 +27,16 @@ _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 
 # Letters of other alphabets that look like the Latin letter beside them.
 LOOKALIKES = str.maketrans(
-    "АВЕКМНОРСТХаеорсухіјѕΑΒΕΖΗΙΚΜΝΟΡΤΥΧο",
-    "ABEKMHOPCTXaeopcyxijsABEZHIKMNOPTYXo")
+    "АВЕЅЗІЈКМНОРСТУХԌԚԜаеорсухіјѕһӏүԁԛԝΑΒΕΖΗΙΚΜΝΟΡΤΥΧαικνορυχ",
+    "ABES3IJKMHOPCTYXGQWaeopcyxijshlydqwABEZHIKMNOPTYXaikvopux")
 INVISIBLE = "\u00ad\u200b\u200c\u200d\u200e\u200f\u2060\ufeff"
 # The digits 0 to 9 in English, German, French and Spanish.
 DIGIT_WORDS = {word: str(value) for words in (
     "zero one two three four five six seven eight nine", "null eins zwei drei vier fünf sechs sieben acht neun",
     "zéro un deux trois quatre cinq six sept huit neuf", "cero uno dos tres cuatro cinco seis siete ocho nueve",
 ) for value, word in enumerate(words.split())}
+# Letters that match these words when case is ignored, beyond their upper and lower case.
+SAME_LETTERS = str.maketrans("ſıİ", "sii")
 ARTICLES = ("one", "un", "uno")
 # Endings that mark "name at host dot ending" as an address: any two letters, and the usual longer ones.
 ENDINGS = ("[a-z]{2}|com|org|net|edu|gov|mil|int|info|biz|name|pro|mobi|jobs|coop|aero|museum|travel|asia|cat|app|dev|xyz|online|site|shop"
@@ -48,18 +50,25 @@ NO_NAMES = frozenset(
     "met starts started ends point pointed points stare staring stared aim aimed and or not only out up down back now today free".split())
 NO_HOSTS = "the|a|an|this|that|these|those|each|every|my|your|his|her|our|their|its"
 
+# What asks for an address before "name at example.com" or an unusual ending; else "at" is a plain preposition.
+_ASKED = re.compile(r"\b(?:e-?mails?|mail|write|contact|reach|ask|send|address|kontakt|schreib\w*|correo|courriel|escrib\w*|contacte[rz]?)\b"
+                    r"[^.!?\n]{0,30}\Z", re.IGNORECASE)
+
 _WORD = "|".join(sorted(DIGIT_WORDS, key=len, reverse=True))
-_AT, _DOT = r"\s*[\[({<]\s*(?:at|@)\s*[\])}>]\s*", r"\s*[\[({<]\s*(?:dot|\.)\s*[\])}>]\s*"
-_WORD_AT = rf"\s+at\s+(?!(?:{NO_HOSTS})\s)(?=[\w-]+(?:(?:\s+dot\s+|\.)[\w-]+)*?(?:\s+dot\s+|\.)(?:{ENDINGS})\b)"
+_AT, _DOT = r"(?<!\s)\s*[\[({<]\s*(?:at|@)\s*[\])}>]\s*", r"(?<!\s)\s*[\[({<]\s*(?:dot|\.)\s*[\])}>]\s*"
+_WORD_AT = rf"\s+at\s+(?!(?:{NO_HOSTS})\s)(?=[\w-]+(?:(?:\s+dot\s+|\.)[\w-]+)*?(?:(?P<usual>\s+dot\s+(?:{ENDINGS})\b)|\.[a-z]{{2}}|\s+dot\s+[a-z]{{3}}))"
 _DISGUISE = re.compile(
     rf"(?P<digits>\b(?:{_WORD})(?:[ ,-]+(?:{_WORD}))*\b)"
     rf"|(?P<at>{_AT})|(?P<word_at>(?<=\w){_WORD_AT})"
-    rf"|(?P<dot>{_DOT}|(?<=\w)\s+dot\s+(?=\w))"
+    r"|(?P<joined_at>(?<=[a-z0-9])_at_(?=[a-z0-9-]+_dot_)|(?<=\w)[ \t]+@[ \t]+(?=[a-z0-9-]+(?:\.[a-z0-9-]+)*\.[a-z]{2}))"
+    rf"|(?P<dot>{_DOT}|(?<=\w)\s+dot\s+(?=\w)|(?<=[a-z0-9])_dot_(?=[a-z0-9]))"
     r"|(?P<character>[^\x00-\u036f])|(?P<soft>\u00ad)", re.IGNORECASE)
 _LAST_WORD = re.compile(r"\w+\Z")
 _DIGIT_WORD = re.compile(_WORD, re.IGNORECASE)
-_ODD_CHARACTER = re.compile("[\u00ad\u0370-\u04ff\u2000-\u206f\u2460-\u24ff\ufeff\uff01-\uff5e\U0001d400-\U0001d7ff]")
-_PLAIN_AT = re.compile(r"at\s+[\w-]++\.\w")
+_DIGITS = "".join(c for c in map(chr, range(0x80, 0x20000)) if c.isdecimal())
+_ODD_CHARACTER = re.compile(f"[\u00ad\u0370-\u052f\u2000-\u206f\u2460-\u24ff\ufeff\uff01-\uff5e\U0001d400-\U0001d7ff{_DIGITS}]")
+_PLAIN_AT = re.compile(r"(?:at\s+|@[ \t]+)[\w-]++\.\w")
+_COUNTED = re.compile(rf"(?:{_WORD})(?:\.(?:{_WORD})){{3}}", re.IGNORECASE)  # "one.two.three.four" is no address
 # What a short run of digit words stands beside when it is a part of a number.
 _BEFORE_DIGITS = re.compile(rf"(?:[0-9+][ ().,-]*|\b(?:{_WORD})\.|\bdot[\s\])}}>]+)\Z", re.IGNORECASE)
 _AFTER_DIGITS = re.compile(r"[ (),-]*[0-9]|\.[0-9]|\.(?:" + _WORD + r")\b|[\s\[({<]+dot\b", re.IGNORECASE)
@@ -113,7 +122,7 @@ def _may_be_disguised(text: str) -> bool:
 def _plain_character(character: str) -> str:
     if character in INVISIBLE:
         return ""
-    plain = unicodedata.normalize("NFKC", character).translate(LOOKALIKES)
+    plain = str(unicodedata.decimal(character, "")) or unicodedata.normalize("NFKC", character).translate(LOOKALIKES)
     return plain if plain.isascii() and len(plain) == 1 else character
 
 
@@ -128,6 +137,12 @@ def _are_digits(text: str, start: int, end: int) -> bool:
     return bool(before) and not (before[0][0].isdigit() and before[0][-1] == " " and text[start:end].lower() in ARTICLES)
 
 
+def _follows_name(text: str, at: int, usual: bool) -> bool:
+    """Whether the word before "at" is a name in an address: a spelled usual ending or a request for the address says so."""
+    name = _LAST_WORD.search(text, max(at - 20, 0), at)
+    return name[0].lower() not in NO_NAMES and (usual or bool(_ASKED.search(text, max(at - 60, 0), name.start())))
+
+
 def rewrite(text: str) -> tuple[str, list[int], list[int]]:
     """The text without disguises, and the source start and end of each of its characters."""
     out, starts, ends, at = [], [], [], 0
@@ -145,7 +160,7 @@ def rewrite(text: str) -> tuple[str, list[int], list[int]]:
     for m in _DISGUISE.finditer(text):
         if m.lastgroup == "digits" and not _are_digits(text, *m.span()):
             continue
-        if m.lastgroup == "word_at" and _LAST_WORD.search(text, max(m.start() - 20, 0), m.start())[0].lower() in NO_NAMES:
+        if m["word_at"] and not _follows_name(text, m.start(), bool(m["usual"])):
             continue
         copy(at, m.start())
         at = m.end()
@@ -154,9 +169,11 @@ def rewrite(text: str) -> tuple[str, list[int], list[int]]:
             if len(words) >= 9 and not text[:m.start()].endswith("+"):
                 emit("+", words[0].start(), words[0].start())
             for word in words:
-                emit(DIGIT_WORDS[word[0].lower()], *word.span())
-        elif m.lastgroup in ("at", "word_at", "dot"):
-            emit("." if m.lastgroup == "dot" else "@", *m.span())
+                emit(DIGIT_WORDS[word[0].translate(SAME_LETTERS).lower()], *word.span())
+        elif m["dot"]:
+            emit(".", *m.span())
+        elif m["at"] or m["word_at"] or m["joined_at"]:
+            emit("@", *m.span())
         else:
             emit(_plain_character(m[0]), *m.span())
     copy(at, len(text))
@@ -179,6 +196,8 @@ def find_disguised(text: str, plain: dict[str, list[Span]]) -> dict[str, list[Sp
         for a, b in plain[kind] if taken else ():
             taken[a:b] = [True] * (b - a)
         found = [(starts[a], ends[b - 1]) for a, b in spans]
+        if kind == "ip":
+            found = [(a, b) for a, b in found if not _COUNTED.fullmatch(text, a, b)]
         out[kind] = [(a, b) for a, b in found if not (taken and all(taken[a:b]))]
     return out
 

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scholarisk.llm.components import connected_components
+from scholarisk.llm.rows import numbered
 from scholarisk.session import checkpoint_dir
 
 SHINGLE_WORDS = 4
@@ -159,7 +160,14 @@ def simhash_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits
 
 
 def keep_one_of_each_group(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
-    """The rows of ``docs`` whose id names their group, and the rows without an id."""
-    groups = simhash_groups(docs, shingle_words, max_bits)
-    dropped = groups.where("doc_id <> component_id").select(F.col("doc_id").alias("_copy")).distinct()
-    return docs.join(dropped, F.col("doc_id") == F.col("_copy"), "left_anti")
+    """One row of ``docs`` for each group: the one with the smallest id, of equal ids any.
+
+    Rows are told apart by a number of their own, so copies without an id and repeated
+    rows go as well.  Null and empty texts are copies of each other.
+    """
+    rows = numbered(docs)
+    groups = simhash_groups(rows.select(F.col("_row").alias("doc_id"), "text"), shingle_words, max_bits)
+    ids = rows.select("_row", F.struct(F.col("doc_id").isNull(), "doc_id", "_row").alias("_first"))
+    kept = (groups.join(ids, F.col("doc_id") == F.col("_row")).groupBy("component_id").agg(F.min("_first").alias("_first"))
+            .select(F.col("_first._row").alias("_kept")))
+    return rows.join(kept, F.col("_row") == F.col("_kept")).select(*docs.columns)

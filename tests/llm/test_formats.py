@@ -9,8 +9,9 @@ from hypothesis import strategies as st
 
 from scholarisk.llm.chat import conversation_digests, format_conversations, read_turns
 from scholarisk.llm.decontaminate import drop_contaminated, find_items
-from scholarisk.llm.mixing import mix_sources, mixed_documents, share_targets
+from scholarisk.llm.mixing import mix_sources, mixed_documents, share_targets, words_of
 from scholarisk.llm.pii import find_disguised, find_personal_data, find_plain, mask_personal_data, mask_text
+from scholarisk.llm.simhash import keep_one_of_each_group
 
 # Made-up chat turns, some of which try to pass for markup.
 CONVERSATIONS = [
@@ -76,6 +77,13 @@ def test_plain_spans_follow_the_patterns(text):
     ("to jane\u200b.doe@example.com now", "email", "jane\u200b.doe@example.com"),
     ("to jane@mail.example.c\u043em now", "email", "jane@mail.example.c\u043em"),
     ("call +49 30 1234567\uff18 now", "phone", "+49 30 1234567\uff18"),
+    ("\u2019 +49 s\u0131x 12345678", "phone", "+49 s\u0131x 12345678"),
+    ("+49 \u017fieben 1234567 \u201cx\u201d", "phone", "+49 \u017fieben 1234567"),
+    ("ask jane @ example.com now", "email", "jane @ example.com"),
+    ("it is jane_at_example_dot_com now", "email", "jane_at_example_dot_com"),
+    ("write to jane at example dot photography now", "email", "jane at example dot photography"),
+    ("call +\u0664\u0669 \u0663\u0660 \u0661\u0662\u0663\u0664\u0665\u0666\u0667 now", "phone", "+\u0664\u0669 \u0663\u0660 \u0661\u0662\u0663\u0664\u0665\u0666\u0667"),
+    ("to jane@\u0501emo.example.com now", "email", "jane@\u0501emo.example.com"),
 ])
 def test_disguises_map_back_to_the_source(text, kind, hidden):
     plain = find_plain(text)
@@ -143,4 +151,38 @@ def test_mix_meets_its_targets(spark):
     for name, (_, taken, _) in by.items():  # any stretch of the mix holds the sources in proportion
         assert half.count(name or "") == pytest.approx(taken / 200, abs=5)
     assert mix_sources(docs.where("doc_id < 0")).count() == 0
-    assert mixed_documents(docs).count() > 300
+
+
+def test_the_mix_reads_in_its_shares(spark):
+    rng = random.Random(8)
+    rows = [(i if i % 5 else None, f" {prose(rng, rng.randint(0, 90))}\n", f"s{i % 3}") for i in range(600)]
+    rows += [(1, "twice  over", "s1"), (1, "twice  over", "s1"), (2, None, "s2"), (3, prose(rng, 3000), None)]
+    docs = spark.createDataFrame([(*r, 1) for r in rows], "doc_id long, text string, source string, slot int")
+    read = mixed_documents(docs, block_tokens=100).orderBy("slot", "place").collect()
+    targets = {r["source"]: r["target"] for r in mix_sources(docs).collect()}
+    words = {}
+    for r in read[:len(read) // 2]:
+        words[r["source"]] = words.get(r["source"], 0) + len(r["text"].split())
+    for source, target in targets.items():
+        assert words[source] / sum(words.values()) == pytest.approx(target / sum(targets.values()), abs=0.05)
+        taken = sum(len(r["text"].split()) for r in read if r["source"] == source)
+        assert abs(taken - target) <= 1
+    assert "".join(words_of(" a b\n c ", i, 1) for i in range(3)) == " a b\n c "
+    assert mixed_documents(docs.where("false")).count() == 0
+
+
+def test_white_space_and_plain_hosts_cost_nothing():
+    assert mask_text("a" + " " * 1_000_000 + "dot “x”").startswith("a ")
+    for text in ("Anna works at spiegel.de today", "He lives at amazon.com headquarters", "section one.two.three.four"):
+        assert mask_text(text) == text
+
+
+def test_pipeline_stages_without_ids(spark):
+    text = prose(random.Random(9), 40)
+    item = spark.createDataFrame([(1, text)], "item_id long, text string")
+    docs = spark.createDataFrame([(None, text, "s"), (None, text, "s"), (4, text + " more", "s"), (4, "other words here", "s"), (5, None, None)],
+                                 "doc_id long, text string, source string")
+    assert {(r["doc_id"], r["text"]) for r in drop_contaminated(docs, item).collect()} == {(4, "other words here"), (5, None)}
+    kept = keep_one_of_each_group(docs, 4, 4).collect()
+    assert sorted((r["text"] or "")[:5] for r in kept) == sorted(["", "other", text[:5]])
+    assert mask_personal_data(docs.where("false")).count() == 0
