@@ -68,6 +68,18 @@ def assessment_summary(roster: DataFrame, subj_scores: DataFrame,
                     .alias("marks_below_40")))
 
 
+def fee_standing(as_of: Column) -> tuple[Column, Column]:
+    """Paid ratio and overdue days from summed fees and latest dates."""
+    paid_late = (F.col("payment_date").isNotNull() & F.col("last_date").isNotNull()
+                 & (F.col("payment_date") > F.col("last_date")))
+    unpaid = F.col("last_date").isNotNull() & (F.col("paid_fee") < F.col("total_fee"))
+    delay = (F.when(paid_late, F.datediff("payment_date", "last_date"))
+             .when(unpaid, F.greatest(F.lit(0), F.datediff(as_of, F.col("last_date"))))
+             .otherwise(F.lit(0)))
+    ratio = F.when(F.col("total_fee") > 0, F.col("paid_fee") / F.col("total_fee")).otherwise(F.lit(1.0))
+    return ratio, delay.cast("int")
+
+
 def fee_ledger(bills: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Per student: summed fees, latest dates, paid ratio and overdue days.
 
@@ -78,18 +90,11 @@ def fee_ledger(bills: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
               .agg(F.sum("total_fee").alias("total_fee"), F.sum("paid_fee").alias("paid_fee"),
                    F.max("last_date").alias("last_date"),
                    F.max("payment_date").alias("payment_date")))
-    paid_late = (F.col("payment_date").isNotNull() & F.col("last_date").isNotNull()
-                 & (F.col("payment_date") > F.col("last_date")))
-    unpaid = F.col("last_date").isNotNull() & (F.col("paid_fee") < F.col("total_fee"))
-    delay = (F.when(paid_late, F.datediff("payment_date", "last_date"))
-             .when(unpaid, F.greatest(F.lit(0), F.datediff(F.lit(as_of), F.col("last_date"))))
-             .otherwise(F.lit(0)))
+    ratio, delay = fee_standing(F.lit(as_of))
     return ledger.select(
         "roll_no", F.col("total_fee").cast("long").alias("total_fee"), F.col("paid_fee").cast("long").alias("paid_fee"),
         "last_date", "payment_date",
-        F.when(F.col("total_fee") > 0, F.col("paid_fee") / F.col("total_fee"))
-        .otherwise(F.lit(1.0)).alias("fee_paid_ratio"),
-        delay.cast("int").alias("payment_delay_days"))
+        ratio.alias("fee_paid_ratio"), delay.alias("payment_delay_days"))
 
 
 def student_master(roster: DataFrame, att_ratio: DataFrame, summary: DataFrame,

@@ -10,14 +10,14 @@ from pyspark.sql import functions as F
 from scholarisk.config import DEFAULT_AS_OF
 from scholarisk.operators import alerts, cleaning, reports
 from scholarisk.plans import inputs
-from scholarisk.plans.rule_path import rule_risk_report_job, scored_students
+from scholarisk.plans.rule_path import scored_students
 from scholarisk.session import scratch_path
 from scholarisk.sources.tables import read_table
 
 
 def format_report_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """The rule-risk report as display text."""
-    return reports.format_report(rule_risk_report_job(spark, base_dir))
+    return reports.format_report(scored_students(spark, base_dir))
 
 
 def student_options_job(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -22,8 +22,9 @@ from scholarisk.plans.model_features import model_feature_table_job
 from scholarisk.session import scratch_path
 from scholarisk.sources.files import write_csv_report
 from scholarisk.sources.tables import read_table
+from scholarisk.sources.validation import require_valid_uploads
 
-_TRAINED: dict[tuple[str, str], dict] = {}
+_TRAINED: dict[tuple, dict] = {}
 
 
 def training_rows_table(spark: SparkSession, base_dir: str,
@@ -126,8 +127,9 @@ def fit_stacking_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def trained_model(spark: SparkSession, base_dir: str, candidates: tuple[str, ...] = CANDIDATES, **settings) -> dict:
-    """Train (once per data folder and application) and save the calibrated model."""
-    key = (spark.sparkContext.applicationId, base_dir)
+    """Train and save the calibrated model, once per application, version of the inputs and settings."""
+    key = (spark.sparkContext.applicationId, base_dir, candidates, repr(sorted(settings.items())),
+           inputs.version(spark, base_dir, ("exam_marks", "fee_bills", "attendance_marks", "roster", "dropout_outcomes")))
     if key not in _TRAINED:
         rows = training_rows_table(spark, base_dir)
         folded = prepare.with_folds(rows, 5, SEED)
@@ -182,6 +184,7 @@ def save_and_load_model_job(spark: SparkSession, base_dir: str) -> DataFrame:
 def score_students_with_model_job(spark: SparkSession, base_dir: str, model_dir: str | None = None,
                                   output_dir: str | None = None) -> DataFrame:
     """Score every student with marks using the saved model, write the risk report and return its rows."""
+    require_valid_uploads(spark, base_dir)
     model = training.CalibratedModel.load(spark, model_dir or trained_model(spark, base_dir)["model_dir"])
     scored = training.with_scores(model_feature_table_job(spark, base_dir), dropout_probability=model.probability)
     names = inputs.roster(spark, base_dir).select("roll_no", "name")

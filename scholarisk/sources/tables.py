@@ -85,6 +85,18 @@ SCHEMAS: dict[str, T.StructType] = {
         T.StructField("recommendations", T.StringType()),
         T.StructField("scored_at", T.TimestampType()),
     ]),
+    "sent_alerts": T.StructType([
+        T.StructField("alert_id", T.LongType()),
+        T.StructField("roll_no", T.LongType()),
+        T.StructField("risk_tier", T.StringType()),
+        T.StructField("sent_at", T.TimestampType()),
+    ]),
+    "class_tests": T.StructType([
+        T.StructField("roll_no", T.LongType()),
+        T.StructField("subject", T.StringType()),
+        T.StructField("score", T.DoubleType()),
+        T.StructField("taken_on", T.DateType()),
+    ]),
     "rule_configs": T.StructType([
         T.StructField("config_id", T.LongType()),
         T.StructField("config_name", T.StringType()),

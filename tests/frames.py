@@ -9,7 +9,7 @@ from pathlib import Path
 import duckdb
 
 TABLES = ("roster", "exam_marks", "assessment_scores", "attendance_marks", "monthly_attendance",
-          "fee_bills", "dropout_outcomes", "saved_scores", "rule_configs")
+          "fee_bills", "dropout_outcomes", "saved_scores", "rule_configs", "sent_alerts", "class_tests")
 
 
 def duckdb_rows(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
