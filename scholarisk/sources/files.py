@@ -1,89 +1,77 @@
-"""Sheet files: headed CSV uploads in, risk reports out.
+"""Sheet files: CSV uploads in, risk reports out.
 
-Uploaded sheets are wide (a column per exam or per school day) and their
-headers vary.  They are resolved once from the header and turned into the
-long tables every job works on, so more subjects or days add rows, never
-columns or joins.
+Uploaded files are taken in as they are: one row per sheet with its headers, one row per
+line with its cells.  What the columns mean is settled when the sheets are imported.
 """
 
 from __future__ import annotations
 
+import csv
+import io
 import re
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+LINES_PER_BATCH = 10_000
 
-def read_sheet(spark: SparkSession, path: str) -> DataFrame:
-    """A headed CSV sheet with every column as text; types are applied later."""
-    return (spark.read.option("header", True).option("inferSchema", False)
-            .option("multiLine", False).csv(path))
 
+def _parsed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Number the lines of each file from 0, the headers; an empty cell is null."""
+    csv.field_size_limit(2**31 - 1)
+    for batch in batches:
+        for sheet, content in zip(batch.column("sheet_id"), batch.column("content")):
+            text = io.TextIOWrapper(io.BytesIO(memoryview(content.as_buffer())), encoding="utf-8-sig", newline="")
+            lines: list[list[str | None]] = []
+            done = 0
+            for line in csv.reader(text):
+                lines.append([cell or None for cell in line] or [None])
+                if len(lines) == LINES_PER_BATCH:
+                    yield _batch(sheet.as_py(), done, lines)
+                    done, lines = done + len(lines), []
+            yield _batch(sheet.as_py(), done, lines)
 
-def snake_case(name: str) -> str:
-    """Header text as a column name: lower case, runs of other characters as '_'."""
-    return re.sub(r"[^0-9a-z]+", "_", name.strip().lower()).strip("_")
 
+def _batch(sheet: int, first: int, lines: list[list[str | None]]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays(
+        [pa.array([sheet] * len(lines), pa.int64()), pa.array(range(first, first + len(lines)), pa.int32()), pa.array(lines, pa.list_(pa.string()))],
+        ["sheet_id", "line_no", "cells"])
 
-def resolve_columns(df: DataFrame, roles: dict[str, list[str]]) -> dict[str, str | None]:
-    """Map each role to a column: an exact name first, else the first column whose
-    name contains one of the candidates, case not mattering."""
-    resolved: dict[str, str | None] = {}
-    for role, candidates in roles.items():
-        found = next((c for c in df.columns if c in candidates), None)
-        if found is None:
-            lowered = [(c, c.lower()) for c in df.columns]
-            found = next((c for c, low in lowered
-                          if any(cand.lower() in low for cand in candidates)), None)
-        resolved[role] = found
-    return resolved
 
+def take_in_csv(spark: SparkSession, uploads_dir: str, register: DataFrame, target_dir: str) -> None:
+    """Write uploaded CSV files as the tables ``sheets`` and ``sheet_rows`` in ``target_dir``.
 
-def subject_sheets_to_rows(sheets: dict[str, DataFrame]) -> DataFrame:
-    """Combine per-subject exam sheets into ``exam_marks`` rows.
-
-    Each sheet carries a roll number, a name, ``MST1``..``MST3`` and optionally
-    ``Best of 2`` and failed attempts; the subject comes from the sheet.
-    """
-    frames = []
-    for subject, sheet in sheets.items():
-        cols = resolve_columns(sheet, {
-            "roll_no": ["Roll_no", "roll"], "name": ["Name", "name"],
-            "mst1": ["MST1"], "mst2": ["MST2"], "mst3": ["MST3"],
-            "best_of_2": ["Best of 2", "Best_of_2", "best"],
-            "failed_attempts": ["No. of Failed Attempts", "failed"]})
-
-        def pick(role, typ):
-            src = cols[role]
-            return (F.col(f"`{src}`").try_cast(typ) if src else F.lit(None).cast(typ)).alias(role)
-
-        frames.append(sheet.select(
-            pick("roll_no", "long"), F.col(f"`{cols['name']}`").alias("name"),
-            F.lit(subject).alias("subject"), pick("mst1", "int"), pick("mst2", "int"),
-            pick("mst3", "int"), pick("best_of_2", "double"), pick("failed_attempts", "int")))
-    out = frames[0]
-    for frame in frames[1:]:
-        out = out.unionByName(frame)
-    return out
-
-
-def attendance_sheet_to_rows(sheet: DataFrame, recorded_at=None) -> DataFrame:
-    """Unpivot a wide daily attendance sheet into ``attendance_marks`` rows.
-
-    Day columns are those whose header holds '/' or '-'; every cell becomes
-    one mark, blanks included, so a blank day still counts as recorded.
+    Every upload lies in a folder ``sheet_id=<id>`` of its own, so uploads of the same file
+    name never meet; ``register(sheet_id, kind, title, file_name, uploaded_at)`` says what
+    each one is.  Files are UTF-8 with commas and double quotes; cells may hold both and line
+    breaks too, and lines may be of any length.  Texts stay as they are, except that an empty
+    cell is null.  A file is read by one task, line by line, and may hold up to 2 GB.  Files
+    that are not in the register, and empty ones, are left out.
     """
-    cols = resolve_columns(sheet, {"roll_no": ["Roll_no", "roll"], "name": ["Name", "name"]})
-    day_cols = [c for c in sheet.columns if ("/" in c or "-" in c)]
-    if not day_cols:
-        raise ValueError("attendance sheet has no day columns")
-    stamped = sheet.select(
-        F.col(f"`{cols['roll_no']}`").try_cast("long").alias("roll_no"),
-        F.col(f"`{cols['name']}`").alias("name"),
-        *[F.col(f"`{c}`").alias(c) for c in day_cols])
-    long = stamped.unpivot(["roll_no", "name"], day_cols, "day_label", "status")
-    ts = recorded_at if recorded_at is not None else F.current_timestamp()
-    return long.withColumn("recorded_at", F.lit(ts).cast("timestamp"))
+    lines = (spark.read.format("binaryFile").load(uploads_dir).select(F.col("sheet_id").cast("long"), "content")
+             .mapInArrow(_parsed, "sheet_id long, line_no int, cells array<string>"))
+    lines.write.parquet(f"{target_dir}/lines")
+    lines = spark.read.parquet(f"{target_dir}/lines")
+    heads = lines.where("line_no = 0").select(F.col("sheet_id").alias("_sheet"), F.col("cells").alias("headers"))
+    register.join(heads, F.col("sheet_id") == F.col("_sheet")).select(
+        "sheet_id", "kind", "title", "file_name", "uploaded_at", "headers").write.parquet(f"{target_dir}/sheets.parquet")
+    known = register.select(F.col("sheet_id").alias("_sheet"))
+    lines.where("line_no > 0").join(known, F.col("sheet_id") == F.col("_sheet"), "left_semi").write.parquet(f"{target_dir}/sheet_rows.parquet")
+
+
+def sheet_contents(sheets: DataFrame, sheet_rows: DataFrame) -> DataFrame:
+    """Every line of every sheet with what is known of the sheet; line 0 holds the headers."""
+    known = ["sheet_id", "kind", "title", "file_name", "uploaded_at"]
+    heads = sheets.select(*known, F.lit(0).alias("line_no"), F.col("headers").alias("cells"))
+    lines = sheets.select(*known).join(sheet_rows.select(F.col("sheet_id").alias("_sheet"), "line_no", "cells"), F.col("sheet_id") == F.col("_sheet"))
+    return heads.unionByName(lines.drop("_sheet")).select("sheet_id", "line_no", *known[1:], "cells")
+
+
+def snake_case(name: str) -> str:
+    """Header text as a column name: lower case, runs of other characters as '_'."""
+    return re.sub(r"[^0-9a-z]+", "_", name.strip().lower()).strip("_")
 
 
 def write_csv_report(df: DataFrame, path: str) -> None:

@@ -1,38 +1,39 @@
-"""Wide uploaded sheets become the long tables the jobs read."""
+"""Uploaded files become the tables that the import jobs read."""
 
+import datetime as dt
 import tempfile
 
+from scholarisk.operators import sheets
 from scholarisk.sources import files
 from scholarisk.sources.validation import validate_uploads
 
-
-def write(tmp, name, text):
-    path = f"{tmp}/{name}.csv"
-    with open(path, "w") as fh:
-        fh.write(text)
-    return path
-
-
-def test_attendance_sheet_unpivots_every_day(spark):
-    tmp = tempfile.mkdtemp(prefix="sheets-")
-    # A made-up two-student sheet; the blank cell still counts as a recorded day.
-    path = write(tmp, "att", "Roll_no,Name,01-01-2025,02-01-2025\r\n1,A,P,\r\n2,B,A,P\n")
-    long = files.attendance_sheet_to_rows(files.read_sheet(spark, path))
-    rows = sorted((r.roll_no, r.day_label, r.status) for r in long.collect())
-    assert rows == [(1, "01-01-2025", "P"), (1, "02-01-2025", None),
-                    (2, "01-01-2025", "A"), (2, "02-01-2025", "P")]
-
-
-def test_subject_sheets_combine(spark):
-    tmp = tempfile.mkdtemp(prefix="sheets-")
-    maths = write(tmp, "maths", "Roll_no,Name,MST1,MST2,MST3,Best of 2\n1,A,30,50,70,60\n")
-    physics = write(tmp, "physics", "Roll_no,Name,MST1,MST2,MST3,Best of 2,No. of Failed Attempts\n"
-                                    "1,A,10,x,90,50,1\n")
-    out = files.subject_sheets_to_rows({"Maths": files.read_sheet(spark, maths),
-                                        "Physics": files.read_sheet(spark, physics)})
-    got = {r.subject: r for r in out.collect()}
-    assert got["Maths"].mst3 == 70 and got["Maths"].failed_attempts is None
-    assert got["Physics"].mst2 is None and got["Physics"].failed_attempts == 1
+# Made-up uploads; the second sheet has cells with line breaks, quotes and commas, and lines of any length.
+FILES = {
+    1: ("attendance", "Roll_no,Name,01-01-2025,02-01-2025\r\n1,A,P,\r\n2,B,A,P\n"),
+    2: ("subject", '\ufeffRoll_no,Name,MST1,MST2,MST3,Best of 2,No. of Failed Attempts\n1,"A ""x"", y\nz",10,x, 90 ,50,1,NA\n\n007\n'),
+    3: ("scores", "Roll_no,Score"),
+    4: ("scores", ""),
+    5: ("unknown to the register", "a\n1"),
+}
+
+
+def test_files_are_taken_in(spark, tmp_path):
+    for sheet, (_, text) in FILES.items():
+        (tmp_path / "in" / f"sheet_id={sheet}").mkdir(parents=True)
+        (tmp_path / "in" / f"sheet_id={sheet}" / "same.csv").write_bytes(text.encode())
+    register = spark.createDataFrame([(i, kind, "Maths", f"{i}.csv", dt.datetime(2025, 3, 1)) for i, (kind, _) in FILES.items() if i < 5],
+                                     "sheet_id long, kind string, title string, file_name string, uploaded_at timestamp")
+    files.take_in_csv(spark, str(tmp_path / "in"), register, str(tmp_path / "out"))
+    tables = [spark.read.parquet(str(tmp_path / "out" / f"{t}.parquet")) for t in ("sheets", "sheet_rows")]
+    got = {(r["sheet_id"], r["line_no"]): r["cells"] for r in files.sheet_contents(*tables).collect()}
+    assert got == {
+        (1, 0): ["Roll_no", "Name", "01-01-2025", "02-01-2025"], (1, 1): ["1", "A", "P", None], (1, 2): ["2", "B", "A", "P"],
+        (2, 0): ["Roll_no", "Name", "MST1", "MST2", "MST3", "Best of 2", "No. of Failed Attempts"],
+        (2, 1): ["1", 'A "x", y\nz', "10", "x", " 90 ", "50", "1", "NA"], (2, 2): [None], (2, 3): ["007"], (3, 0): ["Roll_no", "Score"]}
+    lines = sheets.sheet_lines(*tables)
+    days = sorted((r["roll_no"], r["day_label"], r["status"] or "") for r in sheets.attendance_rows(lines).collect())
+    assert days == [(1, "01-01-2025", "P"), (1, "02-01-2025", ""), (2, "01-01-2025", "A"), (2, "02-01-2025", "P")]
+    assert sorted((r["roll_no"], r["mst1"], r["mst2"], r["mst3"], r["failed_attempts"]) for r in sheets.subject_rows(lines).collect())[0] == (1, 10, None, 90, 1)
 
 
 def test_report_csv_round_trip(spark):
