@@ -38,15 +38,21 @@ class _Windows:
         half = -(-size // 2)
         shorter = window_hashes(hashes, half)
         least = shorter[:max(0, len(hashes) - size + 1)].copy()
+        place = np.arange(len(least))
         for i in range(1, size - half + 1):
-            np.minimum(least, shorter[i:i + len(least)], out=least)
+            smaller = np.flatnonzero(shorter[i:i + len(least)] < least)
+            least[smaller] = shorter[smaller + i]
+            place[smaller] = smaller + i
         self.sign = mix(least[self.start])  # least values crowd at the low end; buckets need even keys
+        self.place = place[self.start]  # of the half-length window
         self.full = window_hashes(hashes, size, seed=1)[self.start]
 
 
 def _halves(size: int, buckets: int):
     def find(part: Slice, _) -> pa.Table:
-        keys, counts = np.unique(_Windows(part, size).sign, return_counts=True)
+        windows = _Windows(part, size)
+        _, one = np.unique(windows.place, return_index=True)  # neighbours share the same half-length window
+        keys, counts = np.unique(windows.sign[one], return_counts=True)
         return questions(part.number, keys, {"many": (counts > 1).astype(np.uint8)}, buckets)
 
     return find
@@ -57,6 +63,11 @@ def _is_shared(slices: np.ndarray, keys: np.ndarray, many: np.ndarray) -> np.nda
     return (counts + np.bincount(entry, many))[entry] > 1
 
 
+def repeated_halves(packed: DataFrame, size: int, buckets: int) -> DataFrame:
+    """Answers for every slice: which of its half-length windows occur at two places or more in the corpus."""
+    return reply(ask(packed, None, _halves(size, buckets), _ASKED), {"many": np.uint8}, _is_shared)
+
+
 def _survivors(part: Slice, windows: _Windows, shared: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Positions of the windows left, their distinct hashes and the smallest id of a row that has each."""
     left = np.flatnonzero(shared[np.searchsorted(np.unique(windows.sign), windows.sign)]) if len(windows.sign) else windows.start[:0]
@@ -116,7 +127,7 @@ def remove_repeated_words(docs: DataFrame, size: int = WINDOW_WORDS) -> DataFram
     """
     buckets = bucket_count(docs)
     packed = pack(docs)
-    halves = reply(ask(packed, None, _halves(size, buckets), _ASKED), {"many": np.uint8}, _is_shared)
+    halves = repeated_halves(packed, size, buckets)
     fulls = reply(ask(packed, halves, _doubled(size, buckets), _EXTENDED), {"first": np.int64}, _has_earlier)
     both = halves.withColumn("level", F.lit(1)).unionByName(fulls.withColumn("level", F.lit(2)))
     return ask(packed, both, _cut(size), _RESULT)

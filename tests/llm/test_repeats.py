@@ -3,11 +3,12 @@ import re
 
 import numpy as np
 import pytest
-from corpora import documents, odd_rows
+from corpora import documents, odd_rows, prose
 
 from scholarisk.llm.byte_repeats import remove_repeated_bytes
+from scholarisk.llm.exchange import pack
 from scholarisk.llm.suffix_sort import deep_shallow_sort
-from scholarisk.llm.word_repeats import remove_repeated_words
+from scholarisk.llm.word_repeats import remove_repeated_words, repeated_halves
 
 
 def bytes_by_hand(rows, size=100):
@@ -52,6 +53,15 @@ def test_words_match_brute_force(spark):
     assert {r["doc_id"]: (r["n_words"], r["n_removed"], r["kept"]) for r in found} == words_by_hand(rows)
 
 
+def test_only_repeated_halves_are_doubled(spark):
+    rng = random.Random(4)
+    rows = [(i, prose(rng, 300)) for i in range(20)]
+    answers = repeated_halves(pack(documents(spark, rows)), 13, 8).collect()
+    assert answers and not any(any(r["answer"]) for r in answers)
+    answers = repeated_halves(pack(documents(spark, [*rows, (99, rows[0][1][:200])])), 13, 8).collect()
+    assert 0 < sum(sum(r["answer"]) for r in answers) < 60
+
+
 def test_rows_without_id_come_last(spark):
     text = "one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen sixteen " * 2
     docs = documents(spark, [(None, text), (7, text)])
