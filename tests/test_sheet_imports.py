@@ -67,6 +67,18 @@ def test_importing_again_adds_nothing(spark, uploads, tmp_path):
     assert sizes == [[6, 2, 2, 2, 1, 2, 1]] * 2
 
 
+def test_a_worse_version_takes_the_old_rows_back(spark, tmp_path):
+    heads = "sheet_id long, kind string, title string, file_name string, uploaded_at timestamp, headers array<string>"
+    good, bad = (1, "monthly", "2025-03", "m.csv", T1, ["Roll_no", "Monthly Attendance %"]), (2, "monthly", "2025-03", "m.csv", T2, ["Student ID"])
+    for folder, uploads in (("first", [good]), ("second", [good, bad])):
+        spark.createDataFrame(uploads, heads).write.parquet(str(tmp_path / folder / "sheets.parquet"))
+        spark.createDataFrame([(u[0], 1, ["7", "88"]) for u in uploads], "sheet_id long, line_no int, cells array<string>").write.parquet(
+            str(tmp_path / folder / "sheet_rows.parquet"))
+        import_sheets(spark, str(tmp_path / folder), str(tmp_path / "stored"))
+        stored = StoredTable(spark, str(tmp_path / "stored" / "monthly")).read()
+        assert (stored.count() if stored else 0) == (1 if folder == "first" else 0)
+
+
 def test_intervention_names_the_largest_share(spark):
     master = spark.createDataFrame([(1, "A", 0.0, 10.0, 9, 5, 1.0, 0), (2, "B", 1.0, 90.0, 0, 0, 1.0, 0)],
                                    "roll_no long, name string, attendance_ratio double, avg_all_marks double, total_failed_attempts long, "
