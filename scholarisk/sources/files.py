@@ -64,6 +64,7 @@ def take_in_csv(spark: SparkSession, uploads_dir: str, register: DataFrame, targ
 def sheet_contents(sheets: DataFrame, sheet_rows: DataFrame) -> DataFrame:
     """Every line of every sheet with what is known of the sheet; line 0 holds the headers."""
     known = ["sheet_id", "kind", "title", "file_name", "uploaded_at"]
+    sheets = sheets.withColumn("uploaded_at", F.col("uploaded_at").cast("timestamp"))
     heads = sheets.select(*known, F.lit(0).alias("line_no"), F.col("headers").alias("cells"))
     lines = sheets.select(*known).join(sheet_rows.select(F.col("sheet_id").alias("_sheet"), "line_no", "cells"), F.col("sheet_id") == F.col("_sheet"))
     return heads.unionByName(lines.drop("_sheet")).select("sheet_id", "line_no", *known[1:], "cells")
