@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from scholarisk.config import DEFAULT_AS_OF
 from scholarisk.models import prepare, training
-from scholarisk.models.candidates import CANDIDATES, MEMBERS, SEED, Candidate, fit_candidates
+from scholarisk.models.candidates import CANDIDATES, MEMBERS, SEED, Candidate
 from scholarisk.operators import scoring
 from scholarisk.plans import inputs
 from scholarisk.plans.model_features import model_feature_table_job
@@ -86,7 +86,7 @@ def stratified_folds_job(spark: SparkSession, base_dir: str, seed: int = SEED) -
 
 def _fit_job(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     rows = training_rows_table(spark, base_dir)
-    model, = fit_candidates((name,), training.labelled_sample(rows))
+    model = training.fit_on_all(spark, training.labelled_sample(rows), scratch_path(spark, "fitted"), name)
     return training.with_scores(rows, probability=model.probability).select("roll_no", "label", "probability")
 
 
@@ -113,7 +113,7 @@ def fit_kernel_svm_job(spark: SparkSession, base_dir: str) -> DataFrame:
 def fit_soft_voting_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Member and mean probabilities of the soft-voting candidate."""
     rows = training_rows_table(spark, base_dir)
-    voting, = fit_candidates(("voting",), training.labelled_sample(rows))
+    voting = training.fit_on_all(spark, training.labelled_sample(rows), scratch_path(spark, "fitted"), "voting")
 
     members = {name: Candidate(name, voting.prepared, m) for name, m in voting.model.members.items()}
     scored = training.with_scores(rows, **{name: m.probability for name, m in members.items()})
@@ -168,7 +168,7 @@ def calibrate_isotonic_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     state = trained_model(spark, base_dir)
     model = state["model"]
-    refitted, = fit_candidates((model.name,), training.labelled_sample(state["rows"]))
+    refitted = training.fit_on_all(spark, training.labelled_sample(state["rows"]), scratch_path(spark, "fitted"), model.name)
     return training.with_scores(state["rows"], raw_probability=refitted.probability, calibrated_probability=model.probability).select(
         "roll_no", "label", "raw_probability", "calibrated_probability")
 

@@ -133,6 +133,14 @@ def test_fold_fits_calibrate_save_and_load(spark, rows, sample, tmp_path):
     assert abs(scored["before"].mean() - scored["label"].mean()) < 0.05
 
 
+def test_fit_on_all_rows_is_kept(spark, sample, tmp_path):
+    model = training.fit_on_all(spark, sample, str(tmp_path / "fitted"), "stacking", **SMALL)
+    direct, = fit_candidates(("stacking",), sample, **SMALL)
+    kept = pickle.loads(spark.read.parquet(str(tmp_path / "fitted")).first()["fitted"])
+    for other in (direct, kept):
+        assert np.array_equal(model.probability(sample), other.probability(sample))
+
+
 def test_candidates_are_compared_on_every_row_of_a_fold(spark, rows, tmp_path):
     folded = prepare.with_folds(rows, 5, 42)
     part = training.labelled_sample(folded, limit=120)
