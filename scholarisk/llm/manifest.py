@@ -14,12 +14,10 @@ spills where needed.  So no task sees more of a tree than one block.
 from __future__ import annotations
 
 import heapq
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from hashlib import sha256
 
-import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
@@ -85,35 +83,17 @@ def _levels(size: int) -> int:
     return levels
 
 
-def _each_block(work: Callable[[pa.Table, int], pa.RecordBatch]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Run ``work(rows, levels)`` on every block of rows that arrive sorted by tree and place."""
+def _by_block(nodes: DataFrame, work: Callable[[pa.Table, int], pa.Table], schema: StructType | str) -> DataFrame:
+    """Run ``work(rows, levels)`` on every block, its rows in order of their place.
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = None
-        for batch in batches:
-            held = pa.concat_tables([held, pa.Table.from_batches([batch])]) if held is not None else pa.Table.from_batches([batch])
-            starts = _block_starts(held)
-            yield from _worked(held, starts, work)
-            held = held.slice(starts[-1])  # the last block may go on
-        if held is not None and len(held):
-            yield from _worked(held, np.append(_block_starts(held), len(held)), work)
-
-    return run
-
-
-def _block_starts(rows: pa.Table) -> np.ndarray:
-    """First rows of the blocks; a table without rows has one start."""
-    tree, place = rows["_tree"].combine_chunks(), rows["_place"].to_numpy() // BLOCK
-    if len(rows) < 2:
-        return np.zeros(1, np.int64)
-    moved = pc.not_equal(tree[1:], tree[:-1]).to_numpy(zero_copy_only=False) | (place[1:] != place[:-1])
-    return np.append(0, np.flatnonzero(moved) + 1)
+    Blocks are groups, not runs of sorted partitions: a join of the same keys may leave its
+    rows where they lie, and only a group is then sure to be whole.
+    """
 
+    def run(block: pa.Table) -> pa.Table:
+        return work(block.sort_by("_place"), min(_levels(block["_size"][0].as_py()), BLOCK_LEVELS))
 
-def _worked(rows: pa.Table, starts: np.ndarray, work: Callable[[pa.Table, int], pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for a, b in zip(starts, starts[1:]):
-        block = rows.slice(a, b - a)
-        yield from work(block, min(_levels(block["_size"][0].as_py()), BLOCK_LEVELS)).to_batches()
+    return nodes.groupBy("_tree", F.floor(F.col("_place") / BLOCK)).applyInArrow(run, schema)
 
 
 def _tops(rows: pa.Table, levels: int) -> pa.Table:
@@ -135,10 +115,6 @@ def _proven(rows: pa.Table, levels: int) -> pa.Table:
     return rows.drop(["_sent"]).append_column("_message", pa.array(proofs, rows["_sent"].type))
 
 
-def _in_blocks(nodes: DataFrame) -> DataFrame:
-    return nodes.repartition("_tree", F.floor(F.col("_place") / BLOCK)).sortWithinPartitions("_tree", "_place")
-
-
 def _placed(leaves: DataFrame, order: Column) -> DataFrame:
     """``leaves`` with their place in their tree and its size, without one task for a large tree."""
     key = [F.col("_tree"), order, F.col("_digest")]
@@ -157,8 +133,8 @@ def _climb(placed: DataFrame) -> list[DataFrame]:
     """The leaves, the tops of their blocks, the tops of the blocks of those, and so on to the roots."""
     rounds, largest = [placed], placed.agg(F.max("_size")).first()[0] or 1
     while len(rounds) == 1 or largest > 1:
-        nodes = _in_blocks(rounds[-1].select("_tree", "_place", "_size", "_digest"))
-        rounds.append(nodes.mapInArrow(_each_block(_tops), "_tree string, _place long, _size long, _digest string").checkpoint())
+        nodes = rounds[-1].select("_tree", "_place", "_size", "_digest")
+        rounds.append(_by_block(nodes, _tops, "_tree string, _place long, _size long, _digest string").checkpoint())
         largest = -(-largest // BLOCK)
     return rounds
 
@@ -172,7 +148,7 @@ def _descend(rounds: list[DataFrame], sent: DataFrame | None) -> DataFrame:
         nodes = nodes.withColumn("_sent", F.lit(None).cast(MESSAGE)) if sent is None else nodes.join(
             sent, (F.col("_tree") == F.col("_of")) & (F.floor(F.col("_place") / BLOCK) == F.col("_block"))).drop("_of", "_block")
         schema = StructType([*nodes.drop("_sent").schema.fields, StructField("_message", nodes.schema["_sent"].dataType)])
-        found = _in_blocks(nodes).mapInArrow(_each_block(_proven), schema)
+        found = _by_block(nodes, _proven, schema)
     return found
 
 

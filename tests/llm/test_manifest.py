@@ -51,6 +51,20 @@ def test_proofs_against_a_plain_tree(spark):
     assert _check(docs.where("doc_id = 2000")) == 1
 
 
+def test_blocks_stay_whole_after_late_broadcasts(spark):
+    # As with large tables: joins are planned with shuffles and only broadcast once sizes are known.
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "50k",
+                "spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.adaptive.nonEmptyPartitionRatioForBroadcastJoin": "0"}
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        assert _check(documents(spark, [(i, str(i)) for i in range(BLOCK + 500)])) == BLOCK + 500
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value) if value else spark.conf.unset(key)
+
+
 def test_a_changed_row_fails(spark):
     docs = documents(spark, [(i, f"line\n{i}") for i in range(30)])
     changed = F.when(F.col("doc_id") == 7, F.lit("other")).otherwise(F.col("text"))
