@@ -33,11 +33,13 @@ def similar_names(names: DataFrame) -> DataFrame:
 
     Two names within two edits share what is left after dropping two characters of
     each, so names meet on that and are then compared.  Wherever the misspelling is,
-    it is found, and names that have only a common part never meet.
+    it is found, and names that have only a common part never meet.  The shortened
+    names are over a hundred times as many as the names, which Spark cannot foresee, so
+    the join is kept from sending them whole to the driver and every executor.
     """
     left = names.where(F.length("name") >= LEAST_LENGTH).select("name", F.explode(_shortened(F.col("name"), MOST_EDITS)).alias("_rest")).select(
         "name", F.xxhash64("_rest").alias("_rest"))
-    met = left.select(F.col("name").alias("name_a"), "_rest").join(left.select(F.col("name").alias("name_b"), "_rest"), "_rest").where(
+    met = left.select(F.col("name").alias("name_a"), "_rest").join(left.select(F.col("name").alias("name_b"), "_rest").hint("merge"), "_rest").where(
         "name_a < name_b").select("name_a", "name_b").distinct()
     return met.withColumn("edits", F.levenshtein("name_a", "name_b", MOST_EDITS)).where("edits >= 0")
 

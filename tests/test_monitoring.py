@@ -44,6 +44,11 @@ def test_misspelt_names_are_found(spark):
         (1, 2, 1), (1, 3, 1), (1, 10, 2), (2, 3, 2), (3, 4, 1), (3, 10, 2), (5, 6, 0)]
 
 
+def test_shortened_names_are_not_broadcast(spark, capsys):
+    identity.similar_names(spark.range(9).select(F.concat(F.lit("made up name "), "id").alias("name"))).explain()
+    assert "Broadcast" not in capsys.readouterr().out
+
+
 def test_households_are_linked_through_others(spark):
     rows = [(5, " A@x.example", None), (3, "a@X.example ", "+00 12345-67890"), (9, None, "1234567890"), (9, "z at x", "123"), (7, None, "123"), (7, None, "")]
     got = identity.households(spark.createDataFrame(rows + rows[:2], "roll_no long, parent_email string, contact_no string"))
