@@ -141,6 +141,12 @@ def test_fit_on_all_rows_is_kept(spark, sample, tmp_path):
         assert np.array_equal(model.probability(sample), other.probability(sample))
 
 
+def test_each_model_of_a_candidate_is_fitted_in_a_task_of_its_own(spark, sample, tmp_path):
+    training.fit_folds(spark, sample, str(tmp_path / "fits"), ("voting", "stacking"), folds=(0,), **SMALL)
+    parts = spark.read.parquet(str(tmp_path / "fits-parts")).groupBy(F.input_file_name()).count().collect()
+    assert [r["count"] for r in parts] == [1] * 18  # three members, and three for each of five inner folds
+
+
 def test_candidates_are_compared_on_every_row_of_a_fold(spark, rows, tmp_path):
     folded = prepare.with_folds(rows, 5, 42)
     part = training.labelled_sample(folded, limit=120)
