@@ -29,6 +29,7 @@ from scholarisk.llm.words import slices
 from scholarisk.session import scratch_path
 
 RUN_TOKENS = 256  # tokens of A that one place in the vector goes through
+ALIGNED_BYTES = 1 << 20  # text that is aligned at once, since its tokens and links take about 100 times the memory
 COUNTED_BYTES = 16 << 20  # text whose linked pairs are counted together before the shuffle
 # How byte-level models of this kind split a text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -172,7 +173,7 @@ def align_tokenizers(docs: DataFrame, byte_path: str, piece_path: str) -> DataFr
         bytewise, pieces = load_bytes(byte_file), load(piece_file)
         number, done = TaskContext.get().partitionId() << 32, 0
         for batch in batches:
-            for part in slices(batch):
+            for part in slices(batch, limit=ALIGNED_BYTES):
                 texts = [t or "" for t in part.column("text").to_pylist()]
                 found = align_texts(texts, bytewise, pieces)
                 lists = [pa.ListArray.from_arrays(pa.array(found["first_pair"], pa.int32()), pa.array(found[c], kind))

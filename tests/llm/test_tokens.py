@@ -1,4 +1,5 @@
 import random
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -9,7 +10,7 @@ from corpora import documents, odd_rows
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from scholarisk.llm.alignment import align_tokenizers, byte_model_path, load_bytes, with_link_counts
+from scholarisk.llm.alignment import ALIGNED_BYTES, align_texts, align_tokenizers, byte_model_path, load_bytes, with_link_counts
 from scholarisk.llm.pieces import decode_pieces, encode_pieces, load, model_path, read_model
 
 
@@ -83,3 +84,15 @@ def test_alignment_against_byte_ranges(spark, library):
         assert row["groups"] == groups and row["n_links"] == len(links)
         assert row["n_best"] == sum(counts[p] == best[p[1]] for p in links) and row["count_sum"] == sum(counts[p] for p in links)
     assert with_link_counts(aligned.where("false")).count() == 0
+
+
+def test_aligning_takes_little_memory_at_once():
+    words = "the river ran past a quiet mill and on to the grey sea ".split(" ")
+    text = " ".join(random.Random(1).choices(words, k=2_000))
+    texts = [text] * (ALIGNED_BYTES // len(text))
+    bytewise, pieces = load_bytes(read_model(byte_model_path())), load(read_model(model_path()))
+    tracemalloc.start()
+    align_texts(texts, bytewise, pieces)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 150 << 20
