@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from scholarisk.models import prepare, training
 from scholarisk.models.candidates import CANDIDATES, TreeSettings, fit_candidates
 from scholarisk.models.evaluation import roc_auc_by
+from scholarisk.models.trees import SHARED_LEVELS, Answers, Tree
 from scholarisk.operators.features import CATEGORICAL_FEATURES, FEATURE_COLUMNS
 
 # Few and shallow trees, for speed.
@@ -113,6 +114,30 @@ def test_weighting_raises_dropouts_and_voting_is_the_mean(sample):
     assert np.allclose(voting.probability(sample), each.mean(axis=1), atol=1e-12)
 
 
+def walked(tree, row, numeric):
+    """The leaf value of one row, by going down the tree node by node."""
+    at = 0
+    while tree.left[at]:
+        value, bound = row[tree.column[at]], tree.bound[at]
+        at = tree.left[at] + (0 if (value <= bound if tree.column[at] < numeric else value == bound) else 1)
+    return tree.value[at]
+
+
+@pytest.mark.parametrize("rows", [1, 64, 1001])
+def test_rows_that_go_down_together_reach_their_own_leaves(rows):
+    # Made-up trees that are deeper on one side; the last of three columns holds categories.
+    rng = np.random.default_rng(rows)
+    x = np.column_stack([rng.integers(0, 32, (rows, 2)), rng.integers(0, 6, rows)])
+    for depth in (0, 3, SHARED_LEVELS, 3 * SHARED_LEVELS):
+        nodes = 2 * depth + 1
+        left = np.zeros(nodes, np.int32)
+        inner = [0, *(2 * level + 1 + int(rng.integers(2)) for level in range(depth - 1))][:depth]
+        left[inner] = 2 * np.arange(depth) + 1
+        column = rng.integers(0, 3, nodes)
+        tree = Tree(column, np.where(column < 2, rng.integers(0, 32, nodes), rng.integers(0, 8, nodes)), left, rng.random(nodes))
+        assert Answers(x, 2).leaf_values(tree).tolist() == [walked(tree, row, 2) for row in x]
+
+
 def test_unseen_and_missing_values_are_scored(sample):
     model, = fit_candidates(("voting",), sample, **SMALL)
     odd = sample.head(3).assign(email_domain=["elsewhere.test", None, ""], fee_paid_ratio=np.nan)
