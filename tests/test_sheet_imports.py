@@ -57,6 +57,14 @@ def test_rows_of_each_kind(uploads):
     assert found(sheets.monthly_rows(lines)) == [(7, "", "2025-03", 88.0)] * 2
 
 
+def test_lines_carry_the_places_of_their_columns(uploads):
+    """Headers are searched once for each sheet, not again for every line and column."""
+    places = {r["sheet_id"]: r["at"] for r in sheets.sheet_lines(*uploads).collect()}
+    assert (places[1]["roll_no"], places[1]["name"], places[1]["days"]) == (2, 1, [3, 5])
+    assert (places[3]["MST1"], places[3]["MST3"], places[3]["attempts"], places[3]["days"]) == (3, None, 5, None)
+    assert places[4]["total_fee"] == 3  # the exact header, though another one holds its words
+
+
 def test_importing_again_adds_nothing(spark, uploads, tmp_path):
     for table, name in zip(uploads, ("sheets", "sheet_rows")):
         table.write.parquet(str(tmp_path / f"{name}.parquet"))
