@@ -2,7 +2,7 @@
 
 import math
 
-from scholarisk.operators import features
+from scholarisk.operators import cleaning, features
 
 ROWS = [
     (1, "Maths", "MST1", 40.0), (1, "Maths", "MST2", 39.0), (1, "Maths", "MST3", None),
@@ -30,3 +30,12 @@ def test_summary_matches_separate_aggregates(spark):
                 assert math.isclose(got, expected, rel_tol=1e-12, abs_tol=1e-12), (roll, col)
     assert summary[2].std_all_marks is None and summary[3].avg_all_marks is None
     assert summary[4].std_all_marks == 0.0 and summary[1].subjects_with_failures == 2
+
+
+def test_day_labels_are_parsed_once(spark, capsys):
+    marks = spark.createDataFrame([(1, "A", "02-03-2025", "P", None), (1, "A", "Day 2", "P", None)],
+                                  "roll_no long, name string, day_label string, status string, recorded_at timestamp")
+    cells = cleaning.clean_attendance(marks)
+    cells.explain()
+    assert capsys.readouterr().out.count("dd-MM-yyyy") == 1
+    assert [(r["roll_no"], str(r["day"]), r["mark_rows"]) for r in cells.collect()] == [(1, "2025-03-02", 1)]
