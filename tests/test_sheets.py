@@ -36,6 +36,16 @@ def test_files_are_taken_in(spark, tmp_path):
     assert sorted((r["roll_no"], r["mst1"], r["mst2"], r["mst3"], r["failed_attempts"]) for r in sheets.subject_rows(lines).collect())[0] == (1, 10, None, 90, 1)
 
 
+def test_a_task_reads_many_small_uploads(spark, tmp_path):
+    for sheet in range(300):
+        (tmp_path / "in" / f"sheet_id={sheet}").mkdir(parents=True)
+        (tmp_path / "in" / f"sheet_id={sheet}" / "a.csv").write_text(f"Roll_no\n{sheet}\n")
+    register = spark.range(300).selectExpr("id sheet_id", "'roster' kind", "'' title", "'a.csv' file_name", "timestamp'2025-03-01' uploaded_at")
+    files.take_in_csv(spark, str(tmp_path / "in"), register, str(tmp_path / "out"))
+    assert spark.read.parquet(str(tmp_path / "out" / "sheet_rows.parquet")).selectExpr("sum(int(cells[0]))", "count(*)").first() == (44850, 300)
+    assert len(list((tmp_path / "out" / "lines").glob("part-*"))) <= spark.sparkContext.defaultParallelism + 1
+
+
 def test_report_csv_round_trip(spark):
     tmp = tempfile.mkdtemp(prefix="report-")
     df = spark.createDataFrame([(1, "A", 0.5), (2, "B", None)], "roll_no long, name string, p double")
