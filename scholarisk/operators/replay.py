@@ -19,6 +19,12 @@ from scholarisk.operators.rules import fee_standing, rule_risk
 SUMS = {"_days": "long", "_present": "long", "_means": "double", "_subjects": "long", "_passed": "long", "_tests": "long",
         "total_fee": "long", "paid_fee": "long"}
 LATEST = ("last_date", "payment_date")
+ROWS_PER_TASK = 1_000_000
+
+
+def shared_out(rows: DataFrame, count: int, *keys: str) -> DataFrame:
+    """Rows of equal keys together, in so many tasks that each gets about ``ROWS_PER_TASK``, however many there are."""
+    return rows.repartition(max(rows.sparkSession.sparkContext.defaultParallelism, -(-count // ROWS_PER_TASK)), *keys)
 
 
 def week_end(day: Column) -> Column:
@@ -34,7 +40,8 @@ def _changes(facts: DataFrame, **columns: Column) -> DataFrame:
 
 def attendance_changes(marks: DataFrame) -> DataFrame:
     """Recorded and present days; a later mark of the same day replaces the earlier one."""
-    known = parse_attendance(marks).where("day is not null").groupBy("roll_no", "day", week_end(F.to_date("recorded_at")).alias("known")).agg(
+    parsed = shared_out(parse_attendance(marks), marks.count(), "roll_no", "day")
+    known = parsed.where("day is not null").groupBy("roll_no", "day", week_end(F.to_date("recorded_at")).alias("known")).agg(
         unpack_latest_mark(F.max(latest_mark_key(F.col("recorded_at"), F.col("present"))))[0].alias("present"))
     before = F.lag("present").over(Window.partitionBy("roll_no", "day").orderBy("known"))
     return _changes(known.withColumn("_before", before), _days=F.col("_before").isNull().cast("long"),
@@ -87,6 +94,8 @@ def early_warning_replay(roster: DataFrame, marks: DataFrame, tests: DataFrame,
     weekly = changes.groupBy("roll_no", "known").agg(*[F.sum(c).alias(c) for c in SUMS], *[F.max(c).alias(c) for c in LATEST])
     students = roster.select("roll_no", F.inline(asked))
     timeline = weekly.withColumn("_all", F.lit(None).cast("int")).unionByName(students, allowMissingColumns=True)
+    # A student has at most one change and one score a week.
+    timeline = shared_out(timeline, 2 * len(replays) * roster.count(), "roll_no")
     so_far = Window.partitionBy("roll_no").orderBy("known", F.col("_all").isNotNull()).rowsBetween(Window.unboundedPreceding, 0)
     state = timeline.select("roll_no", F.col("known").alias("as_of"), "_all", *[F.coalesce(F.sum(c).over(so_far), F.lit(0)).alias(c) for c in SUMS],
                             *[F.max(c).over(so_far).alias(c) for c in LATEST]).where("_all is not null and _tests > 0")

@@ -7,7 +7,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from scholarisk.operators import cleaning, identity, rules, sheets, signals
+from scholarisk.operators import cleaning, identity, replay as replay_steps, rules, sheets, signals
 from scholarisk.operators.drift import feature_drift
 from scholarisk.plans.monitoring import early_warning_replay_job, households_job, period_attenders_job
 from scholarisk.plans.sheets import roster_sheet_import_job
@@ -26,6 +26,12 @@ def test_streaks_ignore_days_without_a_mark(spark):
     assert found == [(1, 0, 5, 2, False), (1, 9, 9, 1, True), (3, 1, 1, 1, False)]
 
 
+def test_tasks_of_the_replay_do_not_grow_with_its_rows(spark, monkeypatch):
+    monkeypatch.setattr(replay_steps, "ROWS_PER_TASK", 10)
+    rows = replay_steps.shared_out(spark.range(1_000).withColumnRenamed("id", "roll_no"), 1_000, "roll_no")
+    assert rows.rdd.getNumPartitions() == 100
+
+
 def test_a_day_stands_out_after_a_week(spark):
     rows = [(s, d, int(s != d % 10)) for s in range(10) for d in range(12) if d != 9] + [(s, 9, 0) for s in range(10)]
     roster = spark.createDataFrame([(s, "A", None, "x") for s in range(9)], "roll_no long, department string, batch string, section string")
