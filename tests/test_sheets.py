@@ -46,6 +46,15 @@ def test_a_task_reads_many_small_uploads(spark, tmp_path):
     assert len(list((tmp_path / "out" / "lines").glob("part-*"))) <= spark.sparkContext.defaultParallelism + 1
 
 
+def test_day_headers_are_parsed_with_the_sheet(spark):
+    heads = spark.createDataFrame([(1, "attendance", "", "a.csv", dt.datetime(2025, 3, 1), [" roll_NO", "Name", "01-02-2025", "9/3/2025", "-"])],
+                                  "sheet_id long, kind string, title string, file_name string, uploaded_at timestamp, headers array<string>")
+    rows = spark.createDataFrame([(1, 1, ["7", "A", "P"])], "sheet_id long, line_no int, cells array<string>")
+    lines = sheets.sheet_lines(heads, rows)
+    assert lines.first()["dates"] == [dt.date(2025, 2, 1), dt.date(2025, 3, 9), None]
+    assert [r["status"] for r in sheets.attendance_rows(lines).orderBy("day_label").collect()] == [None, "P", None]
+
+
 def test_report_csv_round_trip(spark):
     tmp = tempfile.mkdtemp(prefix="report-")
     df = spark.createDataFrame([(1, "A", 0.5), (2, "B", None)], "roll_no long, name string, p double")
